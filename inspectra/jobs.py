@@ -8,10 +8,11 @@ store results write them below a fresh folder in the shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inspectra.operators import approx, graph, near_duplicates, sampling, scoring
 from inspectra.operators import current as current_ops
-from inspectra.plans import history, scoring_job, upsert
+from inspectra.plans import batch_pipeline, enrichment, history, scoring_job, upsert
 from inspectra.reports import quality, risk
 from inspectra.schemas import TABLE_SCHEMAS
 from inspectra.serving import evidence, lookups, views
@@ -406,3 +407,100 @@ def group_summaries(spark: SparkSession, tables_dir: str, model=None) -> DataFra
     """Each property's prompt completed by a text model (default: the extractive stand-in)."""
     prompts = group_summary_prompts(spark, tables_dir)
     return evidence.complete_prompts(prompts, model or evidence.extractive_summary)
+
+
+# ---------------------------------------------------------------- models and enrichment
+
+
+def _save(spark: SparkSession, model, name: str) -> None:
+    model.write().overwrite().save(f"{new_run_dir(spark, 'models')}/{name}")
+
+
+def train_note_defect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the note defect model; held-out quality per label."""
+    s = _scores(spark, tables_dir)
+    tr = enrichment.train_note_defect_model(s.notes, s.note_labels)
+    _save(spark, tr.model, "note_defects")
+    return tr.report.select("label", "support", "precision", "recall", "f1")
+
+
+def train_note_room_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the note room model; held-out quality per room."""
+    tr = enrichment.train_note_room_model(_scores(spark, tables_dir).notes)
+    _save(spark, tr.model, "note_room")
+    return tr.report.select(F.col("cls").alias("room"), "support", "precision", "recall")
+
+
+def train_image_defect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the photo defect model; held-out quality per label."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    tr = enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files)
+    _save(spark, tr.model, "photo_defects")
+    return tr.report.select("label", "support", "precision", "recall", "f1")
+
+
+def train_image_room_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the photo room model; held-out quality per room."""
+    t = _tables(spark, tables_dir)
+    tr = enrichment.train_image_room_model(t.image_raw, t.stage_files)
+    _save(spark, tr.model, "photo_room")
+    return tr.report.select(F.col("cls").alias("room"), "support", "precision", "recall")
+
+
+def backfill_note_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill blank rooms of the current notes with the text room model; write the notes table."""
+    s = _scores(spark, tables_dir)
+    notes = s.notes.checkpoint()
+    model = enrichment.train_note_room_model(notes).model
+    path = f"{new_run_dir(spark, 'notes_filled')}/notes"
+    enrichment.fill_note_rooms(notes, model).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("inspection_id", "property_id", "room_name", "inspector_notes")
+
+
+def backfill_note_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every current note with defects and sentiment; upsert into the note label table."""
+    s = _scores(spark, tables_dir)
+    notes, labels = s.notes.checkpoint(), s.note_labels.checkpoint()
+    defects = enrichment.train_note_defect_model(notes, labels).model
+    sentiment = enrichment.train_note_sentiment_model(notes, labels).model
+    issues = enrichment.label_notes(notes, defects, sentiment).withColumn("labeled_at", F.current_timestamp())
+    out, _ = upsert.upsert_latest(spark, new_run_dir(spark, "note_labels"), issues, "inspection_id", "labeled_at")
+    return out.select("inspection_id", "inspector_notes", "note_sentiment", "note_defect")
+
+
+def resolve_image_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set photo paths from the store listing; write the photo table."""
+    t = _tables(spark, tables_dir)
+    path = f"{new_run_dir(spark, 'photos_resolved')}/photos"
+    enrichment.resolve_image_paths(t.image_raw, t.stage_files).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def assign_image_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite the room of every photo with a stored file by the image room model; write the photo table."""
+    t = _tables(spark, tables_dir)
+    pixels = enrichment.named_file_pixels(t.image_raw, t.stage_files).checkpoint()
+    model = enrichment.train_image_room_model(t.image_raw, t.stage_files).model
+    path = f"{new_run_dir(spark, 'photos_rooms')}/photos"
+    enrichment.assign_image_rooms(t.image_raw, pixels, model).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def backfill_image_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every photo record with a path from its file; upsert into the photo label table by name."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    with_path = t.image_raw.filter(F.col("image_path").isNotNull())
+    pixels = enrichment.named_file_pixels(with_path, t.stage_files).checkpoint()
+    model = enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model
+    issues = enrichment.label_images(t.image_raw, pixels, model)
+    stamped = issues.filter(F.col("image_name").isNotNull()).withColumn("labeled_at", F.current_timestamp())
+    upsert.upsert_latest(spark, new_run_dir(spark, "photo_labels"), stamped, "image_name", "labeled_at")
+    return issues
+
+
+def batch_end_to_end_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch run into a fresh folder; returns the stored property scores."""
+    t = _tables(spark, tables_dir)
+    return batch_pipeline.run_batch(spark, t, new_run_dir(spark, "batch")).scores.property_scores

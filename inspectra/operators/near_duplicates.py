@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inspectra.session import checkpoint_root
+
 BANDS = 20
 ROWS_PER_BAND = 5
 MIN_WORDS = 12
@@ -40,7 +42,11 @@ def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_wor
     docs = (notes.filter(F.col("property_id").isNotNull() & F.col("inspector_notes").isNotNull())
             .filter(words >= min_words)
             .select("inspection_id", "property_id", shingles(F.col("inspector_notes")).alias("sh")))
-    sig = docs.select("inspection_id", "property_id", _minhash(F.col("sh"), bands * rows).alias("mh"))
+    # Checkpoint the signatures: several branches read them, and the optimizer would
+    # otherwise inline the MinHash expression into every band and every branch.
+    checkpoint_root(notes.sparkSession)
+    sig = docs.select("inspection_id", "property_id", "sh",
+                      _minhash(F.col("sh"), bands * rows).alias("mh")).checkpoint()
     keys = sig.select("inspection_id", "property_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("mh"), b * rows + 1, rows)))).alias("band", "bucket"))
@@ -56,8 +62,8 @@ def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_wor
                      F.when(F.col("property_id") != F.col("m1.property_id"), F.col("m1.pid_min"))
                       .otherwise(F.col("m2")).alias("partner_id"))
              .filter(F.col("partner_id").isNotNull()).distinct())
-    left = docs.select("inspection_id", "property_id", "sh")
-    right = docs.select(F.col("inspection_id").alias("partner_id"), F.col("sh").alias("psh"))
+    left = sig.select("inspection_id", "property_id", "sh")
+    right = sig.select(F.col("inspection_id").alias("partner_id"), F.col("sh").alias("psh"))
     scored = cands.join(left, "inspection_id").join(right, "partner_id").withColumn(
         "sim", F.size(F.array_intersect("sh", "psh")) / F.size(F.array_union("sh", "psh")))
     return (scored.filter(F.col("sim") >= threshold)

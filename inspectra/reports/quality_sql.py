@@ -151,6 +151,12 @@ SELECT r.image_name,
 FROM image_raw r WHERE r.image_name IS NOT NULL AND r.image_name <> ''
 """
 
+RESOLVE_IMAGE_PATHS_SQL = """
+SELECT CASE WHEN s.relative_path IS NOT NULL THEN '@RAW_DATA_IMAGES/' || s.relative_path ELSE r.image_path END
+         AS image_path, r.property_id, r.room_name, r.image_name, r.uploaded_at
+FROM image_raw r LEFT JOIN stage_files s ON r.image_name = s.relative_path
+"""
+
 
 def _profile_sql() -> str:
     from inspectra.schemas import TABLE_SCHEMAS

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.schemas import SUMMARY_MAX_ROWS
+from inspectra.session import ship_package
 
 IMAGE_COLUMN = "image_name"
 
@@ -109,6 +110,7 @@ def complete_prompts(prompts: DataFrame, model: Callable[[list[str]], list[str]]
                         errs.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({key: pdf[key], "summary": outs, "error": errs})
 
+    ship_package(prompts.sparkSession)
     return prompts.select(key, "prompt").mapInPandas(
         run, f"{key} string, summary string, error string")
 
