@@ -14,10 +14,11 @@ from inspectra.operators import approx, graph, near_duplicates, sampling, scorin
 from inspectra.operators import current as current_ops
 from inspectra.plans import batch_pipeline, enrichment, history, scoring_job, upsert
 from inspectra.reports import quality, risk
-from inspectra.schemas import TABLE_SCHEMAS
+from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS, TABLE_SCHEMAS
 from inspectra.serving import evidence, lookups, views
 from inspectra.session import apply_job_conf, new_run_dir
 from inspectra.sources.tables import InspectionTables
+from inspectra.streaming import activity, labelling, landing, pipeline_stream, refresh
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> InspectionTables:
@@ -504,3 +505,105 @@ def batch_end_to_end_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch run into a fresh folder; returns the stored property scores."""
     t = _tables(spark, tables_dir)
     return batch_pipeline.run_batch(spark, t, new_run_dir(spark, "batch")).scores.property_scores
+
+
+# ---------------------------------------------------------------- landing and streaming
+#
+# Each streaming job below reads the stored tables' files as landing streams,
+# drains them with an ``availableNow`` trigger and returns the resulting table.
+# A long-running deployment calls the same ``start_*`` functions with
+# ``trigger=streaming.landing.HOURLY`` and keeps the query running.
+
+
+def land_inspection_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the note files into a fresh append-only notes table (invalid rows quarantined)."""
+    out = new_run_dir(spark, "landing")
+    landing.land_notes(spark, tables_dir, out).awaitTermination()
+    return landing.read_landed(spark, f"{out}/inspection_logs", INSPECTION_LOGS)
+
+
+def land_image_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the photo-record files into a fresh append-only photo table (invalid rows quarantined)."""
+    out = new_run_dir(spark, "landing")
+    landing.land_photos(spark, tables_dir, out).awaitTermination()
+    return landing.read_landed(spark, f"{out}/image_raw", IMAGE_RAW)
+
+
+def stream_land_notes(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The note landing stream, drained one file per micro-batch."""
+    out = new_run_dir(spark, "stream_landing")
+    landing.land_notes(spark, tables_dir, out, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return landing.read_landed(spark, f"{out}/inspection_logs", INSPECTION_LOGS)
+
+
+def stream_land_photos(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The photo-record landing stream, drained one file per micro-batch."""
+    out = new_run_dir(spark, "stream_landing")
+    landing.land_photos(spark, tables_dir, out, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return landing.read_landed(spark, f"{out}/image_raw", IMAGE_RAW)
+
+
+def stream_room_risk_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the four record and label streams through the incremental refresh; current room scores."""
+    t = _tables(spark, tables_dir)
+    out = new_run_dir(spark, "refresh")
+    refresh.start_refresh(spark, tables_dir, out, t.defect_weights).awaitTermination()
+    return refresh.current_room_scores(spark, refresh.ScoreTables(out))
+
+
+def stream_property_risk_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the four streams through the incremental refresh; current property scores."""
+    t = _tables(spark, tables_dir)
+    out = new_run_dir(spark, "refresh")
+    refresh.start_refresh(spark, tables_dir, out, t.defect_weights).awaitTermination()
+    return refresh.current_property_scores(spark, refresh.ScoreTables(out))
+
+
+def _note_models(s: scoring_job.ScoreSet):
+    notes, labels = s.notes.checkpoint(), s.note_labels.checkpoint()
+    return (enrichment.train_note_defect_model(notes, labels).model,
+            enrichment.train_note_sentiment_model(notes, labels).model)
+
+
+def stream_note_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label landed notes as a stream and upsert by inspection_id; the current note label table."""
+    s = _scores(spark, tables_dir)
+    defects, sentiment = _note_models(s)
+    out = new_run_dir(spark, "note_labelling")
+    labelling.start_note_labelling(spark, tables_dir, out, defects, sentiment).awaitTermination()
+    return labelling.current_note_labels(spark, f"{out}/note_labels").select(
+        "inspection_id", "inspector_notes", "note_sentiment", "note_defect")
+
+
+def stream_image_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label landed photo records from their files as a stream and upsert by name; the photo label table."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    model = enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model
+    out = new_run_dir(spark, "photo_labelling")
+    labelling.start_photo_labelling(spark, tables_dir, out, t.stage_files, model).awaitTermination()
+    return labelling.current_photo_labels(spark, f"{out}/photo_labels").select(
+        "image_name", "image_path", "image_defect")
+
+
+def stream_end_to_end_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stream from landed notes and photos through labelling to current property scores."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    defects, sentiment = _note_models(s)
+    models = pipeline_stream.Models(
+        note_room=enrichment.train_note_room_model(s.notes).model, note_defects=defects,
+        note_sentiment=sentiment,
+        photo_room=enrichment.train_image_room_model(t.image_raw, t.stage_files).model,
+        photo_defects=enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model)
+    out = new_run_dir(spark, "pipeline_stream")
+    pipeline_stream.start_pipeline(spark, tables_dir, out, t.stage_files, t.defect_weights, models).awaitTermination()
+    return pipeline_stream.current_property_scores(spark, out)
+
+
+def stream_property_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-property counts of landed notes and photos, drained from the landing streams."""
+    apply_job_conf(spark)
+    out = new_run_dir(spark, "activity")
+    activity.start_activity_counts(spark, tables_dir, out).awaitTermination()
+    return activity.current_counts(spark, out)

@@ -157,6 +157,25 @@ SELECT CASE WHEN s.relative_path IS NOT NULL THEN '@RAW_DATA_IMAGES/' || s.relat
 FROM image_raw r LEFT JOIN stage_files s ON r.image_name = s.relative_path
 """
 
+LAND_INSPECTION_NOTES_SQL = """
+SELECT * FROM inspection_logs WHERE inspection_id IS NOT NULL AND uploaded_at IS NOT NULL
+"""
+
+LAND_IMAGE_RECORDS_SQL = """
+SELECT * FROM image_raw WHERE image_name IS NOT NULL AND image_name <> '' AND uploaded_at IS NOT NULL
+"""
+
+PROPERTY_ACTIVITY_COUNTS_SQL = """
+WITH n AS (SELECT property_id, COUNT(*) AS note_rows, COUNT(DISTINCT inspection_id) AS distinct_notes,
+                  MAX(uploaded_at) AS last_n FROM inspection_logs GROUP BY property_id),
+p AS (SELECT property_id, COUNT(*) AS photo_rows, COUNT(DISTINCT image_name) AS distinct_photos,
+             MAX(uploaded_at) AS last_p FROM image_raw GROUP BY property_id)
+SELECT COALESCE(n.property_id, p.property_id) AS property_id, COALESCE(n.note_rows, 0) AS note_rows,
+       COALESCE(n.distinct_notes, 0) AS distinct_notes, COALESCE(p.photo_rows, 0) AS photo_rows,
+       COALESCE(p.distinct_photos, 0) AS distinct_photos, GREATEST(n.last_n, p.last_p) AS last_uploaded_at
+FROM n FULL OUTER JOIN p ON n.property_id IS NOT DISTINCT FROM p.property_id
+"""
+
 
 def _profile_sql() -> str:
     from inspectra.schemas import TABLE_SCHEMAS

@@ -29,3 +29,8 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to commit a version folder)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
