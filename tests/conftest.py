@@ -42,3 +42,8 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_dir_for():
+    return lambda scale: os.path.join(data_root(), scale)
