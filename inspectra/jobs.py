@@ -19,6 +19,7 @@ from inspectra.serving import evidence, lookups, views
 from inspectra.session import apply_job_conf, new_run_dir
 from inspectra.sources.tables import InspectionTables
 from inspectra.streaming import activity, labelling, landing, pipeline_stream, refresh
+from inspectra.streaming import alerts as stream_alerts
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> InspectionTables:
@@ -607,3 +608,11 @@ def stream_property_activity_counts(spark: SparkSession, tables_dir: str) -> Dat
     out = new_run_dir(spark, "activity")
     activity.start_activity_counts(spark, tables_dir, out).awaitTermination()
     return activity.current_counts(spark, out)
+
+
+def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert once per property at the first moment it became High, drained from the landing streams."""
+    t = _tables(spark, tables_dir)
+    out = new_run_dir(spark, "alerts")
+    stream_alerts.start_alerts(spark, tables_dir, out, t.defect_weights).awaitTermination()
+    return stream_alerts.emitted_alerts(spark, out)

@@ -191,3 +191,29 @@ def test_weight_lookup_is_case_insensitive_without_trimming(spark):
                                      ("P", "R", "Exposed Wiring")], "property_id string, room_name string, defect string")
     weights = spark.createDataFrame([("crack", 3), ("exposed_wiring", 5)], "defect string, severity int")
     assert scoring.raw_room_severity(defects, weights).first().raw_severity_score == 6
+
+
+def test_first_high_alerts_match_rescoring_at_every_event(spark, data_dir_for):
+    from oracle import duck
+
+    from inspectra.operators.alerts import first_high_alerts
+    from inspectra.plans.scoring_sql import as_of_ctes
+
+    root = data_dir_for("sf0.001")
+    t = InspectionTables.load(spark, root)
+    got = {r.property_id: (r.first_high_at.strftime("%Y-%m-%d %H:%M:%S.%f"), float(r.total_at_alert))
+           for r in first_high_alerts(t.inspection_logs, t.inspection_logs_issues, t.image_raw,
+                                      t.image_issues, t.defect_weights).collect()}
+    con = duck(root)
+    moments = [r[0] for r in con.execute(
+        "SELECT DISTINCT strftime(x AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') FROM ("
+        "SELECT uploaded_at x FROM inspection_logs UNION SELECT uploaded_at FROM image_raw "
+        "UNION SELECT labeled_at FROM inspection_logs_issues UNION SELECT labeled_at FROM image_issues) "
+        "ORDER BY 1").fetchall()]
+    want = {}
+    for moment in moments:
+        for pid, total in con.execute("WITH " + as_of_ctes("", moment) + " SELECT property_id, "
+                                      "total_property_severity_score FROM property_risk_scores "
+                                      "WHERE risk_category = 'High'").fetchall():
+            want.setdefault(pid, (moment, float(total)))
+    assert got == want and got

@@ -90,3 +90,22 @@ def test_activity_counts_survive_a_restart(spark, data_dir_for):
         a = want.get(r.property_id, (0, 0, 0, 0))
         want[r.property_id] = (a[0], a[1], r.n, r.dn)
     assert got == want
+
+
+def test_alert_stream_equals_batch_alerts(spark, data_dir_for):
+    from inspectra.operators.alerts import first_high_alerts
+    from inspectra.streaming import alerts
+
+    src = data_dir_for("sf0.001")
+    root = tempfile.mkdtemp(prefix="inspectra-alerts-land-")
+    out = tempfile.mkdtemp(prefix="inspectra-alerts-")
+    weights = read_table(spark, src, "defect_weights")
+    for wave in range(WAVES):
+        _write_wave(spark, src, root, wave)
+        alerts.start_alerts(spark, root, out, weights, max_files_per_trigger=1).awaitTermination()
+    t = InspectionTables.load(spark, src)
+    want = first_high_alerts(t.inspection_logs, t.inspection_logs_issues, t.image_raw, t.image_issues,
+                             t.defect_weights)
+    got = alerts.emitted_alerts(spark, out)
+    assert got.count() == got.select("property_id").distinct().count()
+    assert normalise(got.collect()) == normalise(want.collect())
