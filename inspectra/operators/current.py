@@ -5,12 +5,13 @@ photos; the current state of a key is the row with the greatest landing or
 labelling time. Two differing rows that share that greatest time are a
 conflict: the key is withheld and reported instead of picking one at random.
 
-The merge is one hash aggregation per key. For every key it keeps the largest
-``(time, row)`` and the row with the largest time and the smallest row; if both
-pick the same row the key has one winner, else it is a conflict. ``max`` and
-``min`` are combined map-side, so a key landed millions of times still sends a
-single partial row per task through the shuffle, and exact repeats cancel out
-without a separate ``distinct``.
+The merge is one hash aggregation per key: it keeps the full row with the
+largest ``(time, fingerprint)`` and only the fingerprint with the largest time
+and smallest fingerprint. If both fingerprints agree, the key has one winner;
+otherwise it is a conflict. ``max`` and ``min`` combine map-side, so a key
+landed millions of times still sends one partial row per task, exact repeats
+cancel without a separate ``distinct``, and each row crosses the shuffle once.
+The fingerprint is a 96-bit pair of independent hashes of all non-key columns.
 """
 
 from __future__ import annotations
@@ -23,28 +24,34 @@ def _order_value(col: Column) -> Column:
     return F.unix_micros(col)
 
 
+def fingerprint(cols: list[str]) -> Column:
+    """A 96-bit fingerprint of the values of ``cols`` (two independent hashes)."""
+    values = [F.col(c) for c in cols]
+    return F.struct(F.xxhash64(*values).alias("h1"), F.hash(*values).alias("h2"))
+
+
 def merge_latest(df: DataFrame, key: list[str] | str, order_col: str) -> tuple[DataFrame, DataFrame]:
     """Return ``(current, conflicts)`` for rows of ``df`` merged by ``key``.
 
     ``current`` has the columns of ``df`` with one row per key whose latest rows
-    agree. ``conflicts`` has the same columns and holds, for every conflicting
-    key, the two extreme differing rows at its latest time. Merging
-    ``current``, ``conflicts`` and new rows again gives exactly the result of
-    merging all rows ever seen, so the merge can run batch by batch.
+    agree. ``conflicts`` has the same columns and holds the distinct rows of
+    each conflicting key at its latest time. Merging ``current``, ``conflicts``
+    and new rows again gives exactly the result of merging all rows ever seen,
+    so the merge can run batch by batch.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
     t = _order_value(F.col(order_col))
+    fp = fingerprint(others)
     merged = df.groupBy(*keys).agg(
-        F.max(F.struct(t.alias("t"), row.alias("r"))).alias("hi"),
-        F.min(F.struct((-t).alias("t"), row.alias("r"))).alias("lo"),
+        F.max(F.struct(t.alias("t"), fp.alias("f"), F.struct(*[F.col(c) for c in others]).alias("r"))).alias("hi"),
+        F.min(F.struct((-t).alias("t"), fp.alias("f"))).alias("lo"),
     )
-    agree = F.col("hi.r").eqNullSafe(F.col("lo.r"))
+    agree = F.col("hi.f") == F.col("lo.f")
     current = merged.filter(agree).select(*keys, *[F.col(f"hi.r.{c}").alias(c) for c in others])
-    conflicts = (merged.filter(~agree)
-                 .select(*keys, F.explode(F.array(F.col("hi.r"), F.col("lo.r"))).alias("r"))
-                 .select(*keys, *[F.col(f"r.{c}").alias(c) for c in others]))
+    tied = merged.filter(~agree).select(*keys, F.col("hi.t").alias("_t"))
+    conflicts = (df.join(tied, keys)
+                 .filter(_order_value(F.col(order_col)) == F.col("_t")).drop("_t").distinct())
     return current.select(*df.columns), conflicts.select(*df.columns)
 
 
