@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring chain, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) for the scoring chain, used to test the Spark jobs.
 
 The stored tables are registered as views under their own names. Room scores
 are computed in integer cents, ``(200 * raw + n) // (2 * n)``, which is half-up

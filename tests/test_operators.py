@@ -194,7 +194,7 @@ def test_weight_lookup_is_case_insensitive_without_trimming(spark):
 
 
 def test_first_high_alerts_match_rescoring_at_every_event(spark, data_dir_for):
-    from oracle import duck
+    from duck_sql import duck
 
     from inspectra.operators.alerts import first_high_alerts
     from inspectra.plans.scoring_sql import as_of_ctes

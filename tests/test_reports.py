@@ -1,9 +1,9 @@
-"""Reports, views, history and lookups against reference SQL on small and odd tables."""
+"""Reports, views, history and lookups against expected-result SQL in DuckDB on small and odd tables."""
 
 from __future__ import annotations
 
 import pytest
-from oracle import assert_matches, duck_rows
+from duck_sql import assert_matches, duck_rows
 
 from inspectra import jobs
 from inspectra.plans import scoring_job
@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_dir_for, name, sql, scale):
+def test_matches_duckdb_sql(spark, data_dir_for, name, sql, scale):
     root = data_dir_for(scale)
     assert_matches(getattr(jobs, name)(spark, root), root, sql)
 

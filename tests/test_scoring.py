@@ -1,4 +1,4 @@
-"""Scoring rules on hand-built rows, and the score chain against reference SQL."""
+"""Scoring rules on hand-built rows, and the score chain against expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from oracle import assert_matches
+from duck_sql import assert_matches
 
 from inspectra import jobs
 from inspectra.operators import scoring
@@ -143,6 +143,6 @@ def test_repeated_label_rows_change_nothing(spark, golden):
     ("current_image_issues", scoring_sql.CURRENT_IMAGE_ISSUES_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_score_chain_matches_reference_sql(spark, data_dir_for, name, sql, scale):
+def test_score_chain_matches_duckdb_sql(spark, data_dir_for, name, sql, scale):
     root = data_dir_for(scale)
     assert_matches(getattr(jobs, name)(spark, root), root, sql)

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from oracle import normalise
+from duck_sql import normalise
 from pyspark.sql import functions as F
 
 from inspectra.plans import scoring_job
