@@ -66,3 +66,25 @@ def test_photo_backfill_handles_missing_and_corrupt_files(spark, mid):
     assert bad.filter("image_defect IS NOT NULL").count() == 0
     rooms = jobs.assign_image_rooms(spark, root)
     assert rooms.count() == t.image_raw.count()
+
+
+def test_batch_run_scores_its_own_tables_and_reruns_cleanly(spark, data_dir_for):
+    from inspectra.operators import scoring
+    from inspectra.plans import batch_pipeline
+    from inspectra.session import new_run_dir
+
+    root = data_dir_for("sf0.001")
+    t = InspectionTables.load(spark, root)
+    out = new_run_dir(spark, "batch-test")
+    first = batch_pipeline.run_batch(spark, t, out)
+    recomputed = scoring.property_risk(scoring.score_rooms(
+        first.photos, first.photo_labels, first.notes, first.note_labels, t.defect_weights))
+    first_scores = sorted(first.scores.property_scores.collect())
+    assert first_scores == sorted(recomputed.collect())
+    first_labels = first.note_labels.count()
+    second = batch_pipeline.run_batch(spark, t, out)
+    for table, key in ((second.note_labels, "inspection_id"), (second.photo_labels, "image_name")):
+        assert table.count() == table.select(key).distinct().count()
+    assert second.note_labels.count() == first_labels
+    assert sorted(second.scores.property_scores.collect()) == first_scores
+    assert sorted(first.scores.property_scores.collect()) == first_scores
