@@ -616,3 +616,17 @@ def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "alerts")
     stream_alerts.start_alerts(spark, tables_dir, out, t.defect_weights).awaitTermination()
     return stream_alerts.emitted_alerts(spark, out)
+
+
+def defect_findings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing month and known defect: rooms, properties and records reporting it."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    return risk.defect_findings_by_month(s.images, s.photo_labels, s.notes, s.note_labels, t.defect_weights)
+
+
+def owner_defect_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner and known defect: the owner's scored rooms showing it, and the share."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    return risk.owner_defect_profile(t.property_register, s.room_scores, s.defects, t.defect_weights)

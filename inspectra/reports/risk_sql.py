@@ -180,3 +180,40 @@ WHERE a.total_property_severity_score IS DISTINCT FROM b.total_property_severity
 
 APPROX_SCORE_QUANTILE_COUNT_SQL = with_scoring(
     "SELECT COUNT(*) FROM property_risk_scores WHERE total_property_severity_score IS NOT NULL")
+
+DEFECT_FINDINGS_BY_MONTH_SQL = with_scoring("""
+, dated AS (
+  SELECT r.property_id, r.room_name, 'photo:' || r.image_name AS record, r.uploaded_at,
+         UNNEST(l.image_defect.labels) AS defect
+  FROM image_raw r JOIN current_photo_labels l ON r.image_name = l.image_name
+  UNION ALL
+  SELECT n.property_id, n.room_name, 'note:' || CAST(n.inspection_id AS VARCHAR), n.uploaded_at,
+         UNNEST(l.note_defect.labels)
+  FROM current_notes n JOIN current_note_labels l ON n.inspection_id = l.inspection_id),
+known AS (
+  SELECT property_id, room_name, record, LOWER(defect) AS defect,
+         CAST(DATE_TRUNC('month', uploaded_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM dated
+  WHERE property_id IS NOT NULL AND room_name IS NOT NULL AND LOWER(defect) <> 'no damage'
+    AND LOWER(defect) IN (SELECT LOWER(defect) FROM defect_weights))
+SELECT month, defect, COUNT(DISTINCT (property_id, room_name)) AS rooms,
+       COUNT(DISTINCT property_id) AS properties, COUNT(DISTINCT record) AS records
+FROM known GROUP BY month, defect
+""")
+
+OWNER_DEFECT_PROFILE_SQL = with_scoring(", " + KNOWN_DEFECTS_CTE.strip() + """
+, holdings AS (
+  SELECT DISTINCT owner_name, property_id FROM property_register
+  WHERE owner_name IS NOT NULL AND owner_name <> ''),
+owner_rooms AS (
+  SELECT h.owner_name, s.property_id, s.room_name
+  FROM holdings h JOIN room_risk_scores s ON h.property_id = s.property_id),
+totals AS (SELECT owner_name, COUNT(*) AS scored_rooms FROM owner_rooms GROUP BY owner_name),
+k AS (SELECT DISTINCT * FROM known WHERE defect <> 'no damage'),
+hits AS (
+  SELECT o.owner_name, k.defect, COUNT(*) AS rooms
+  FROM owner_rooms o JOIN k ON o.property_id = k.property_id AND o.room_name = k.room_name
+  GROUP BY o.owner_name, k.defect)
+SELECT h.owner_name, h.defect, h.rooms, t.scored_rooms, h.rooms * 1.0 / t.scored_rooms AS share
+FROM hits h JOIN totals t ON h.owner_name = t.owner_name
+""")
