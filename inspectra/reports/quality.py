@@ -25,6 +25,8 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Per column of each table: rows, NULLs, empty strings and distinct non-NULL values.
 
     One aggregation per table computes every column's figures in a single scan.
+    Binary values (file bytes) are counted by their SHA-256 digest and length,
+    so the distinct count shuffles 32-byte keys instead of whole files.
     """
     out = None
     for table_name, df in tables.items():
@@ -35,6 +37,8 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
             aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
             kind = f.dataType.typeName()
             aggs.append((F.count(F.when(c == "", 1)) if kind == "string" else F.lit(None).cast("bigint")).alias(f"e{i}"))
+            if kind == "binary":
+                c = F.when(c.isNotNull(), F.struct(F.sha2(c, 256), F.octet_length(c)))
             aggs.append((F.lit(None).cast("bigint") if kind == "struct" else F.count_distinct(c)).alias(f"d{i}"))
         row = df.agg(*aggs)
         entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
