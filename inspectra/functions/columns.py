@@ -64,3 +64,27 @@ def small_dimension(df: DataFrame, max_rows: int = 100_000) -> tuple[DataFrame,
     """
     bounded = df.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(df), True) if bounded else (df, False)
+
+
+LABELS_JSON_SCHEMA = "struct<labels: array<string>>"
+SENTIMENT_JSON_SCHEMA = "struct<categories: array<struct<sentiment: string>>>"
+
+
+def labels_from_json(text: Column) -> Column:
+    """Label output stored as JSON text (``{"labels": [...]}``) as ``STRUCT<labels: ARRAY<STRING>>``.
+
+    NULL, ``{}``, ``{"labels": []}`` and malformed text never fail: they give a
+    NULL or empty list, so the first label is NULL.
+    """
+    return F.from_json(text, LABELS_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def first_label(labels_struct: Column) -> Column:
+    """The first label of a label struct, NULL when there is none."""
+    return F.get(labels_struct.getField("labels"), 0)
+
+
+def sentiment_from_json(text: Column) -> Column:
+    """The first category's sentiment of a sentiment result stored as JSON text."""
+    parsed = F.from_json(text, SENTIMENT_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.get(parsed.getField("categories"), 0).getField("sentiment")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inspectra.schemas import TABLE_SCHEMAS
 
@@ -42,3 +43,22 @@ class InspectionTables:
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "InspectionTables":
         return cls(**{name: read_table(spark, root, name) for name in TABLE_SCHEMAS})
+
+
+def create_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Create (or replace) an empty table with the declared schema of ``name`` at ``path``."""
+    empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
+    empty.write.mode("overwrite").parquet(path)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def append_by_name(df: DataFrame, path: str, name: str) -> None:
+    """Append rows to a table by column name, in the declared column order and types.
+
+    Columns missing from ``df`` are written as NULL; the source's own column
+    order never matters.
+    """
+    schema = TABLE_SCHEMAS[name]
+    cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    df.select(*cols).write.mode("append").parquet(path)

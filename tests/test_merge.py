@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from inspectra.operators.current import merge_latest
 from inspectra.plans.upsert import upsert_latest
 from inspectra.session import new_run_dir
@@ -57,3 +60,37 @@ def test_replaying_a_version_reads_the_state_before_it(spark):
     a = _state(*upsert_latest(spark, table, second, "k", "t", version=1))
     b = _state(*upsert_latest(spark, table, second, "k", "t", version=1))
     assert a == b
+
+
+def _python_merge(rows):
+    """The merge rules applied naively: per key, the distinct rows at the greatest time."""
+    by_key = {}
+    for k, v, t in rows:
+        by_key.setdefault(k, set()).add((v, t))
+    current, conflicts = [], set()
+    for k, versions in by_key.items():
+        latest = max(t for _, t in versions)
+        top = {v for v, t in versions if t == latest}
+        if len(top) == 1:
+            current.append((k, next(iter(top))))
+        else:
+            conflicts.add(k)
+    return sorted(current, key=repr), sorted(conflicts)
+
+
+ROW = st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", None, ""]), st.integers(0, 2).map(_t))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(ROW, min_size=1, max_size=14), cut=st.integers(0, 14))
+def test_merge_matches_naive_rules_for_any_rows_and_split(spark, rows, cut):
+    current, conflicts = merge_latest(spark.createDataFrame(rows, SCHEMA), "k", "t")
+    got = (sorted(((r.k, r.v) for r in current.collect()), key=repr), sorted({r.k for r in conflicts.collect()}))
+    assert got == _python_merge(rows)
+    first, second = rows[:cut], rows[cut:]
+    if first and second:
+        c1, x1 = merge_latest(spark.createDataFrame(first, SCHEMA), "k", "t")
+        again = c1.unionByName(x1).unionByName(spark.createDataFrame(second, SCHEMA))
+        c2, x2 = merge_latest(again, "k", "t")
+        assert (sorted(((r.k, r.v) for r in c2.collect()), key=repr),
+                sorted({r.k for r in x2.collect()})) == got
