@@ -29,6 +29,7 @@ def _png(width, height, rgb_rows, filter_type=0):
 
 
 def test_png_round_trip_and_bad_files():
+    # Pixel rows, a truncated copy and JPEG-like noise are made up for the test.
     rows = [[(x * 8 + y) % 256 for x in range(24)] for y in range(8)]
     feats = decode_rgb(_png(8, 8, rows))
     assert len(feats) == 192 + 24 + 24 + 3
@@ -42,6 +43,7 @@ def test_png_round_trip_and_bad_files():
 
 
 def test_photo_kinds(spark):
+    # File bytes made up for the test: a complete PNG, a truncated one, a JPEG header, empty, a PDF header.
     good = _png(8, 8, [[0] * 24] * 8)
     files = spark.createDataFrame([("a", good), ("b", good[:40]), ("c", b"\xff\xd8\xff\x00"), ("d", b""),
                                    ("e", b"%PDF")], "p string, content binary")
@@ -175,6 +177,7 @@ def test_summary_prompts_cap_rows(spark):
 
 
 def test_failing_model_reports_errors_per_row(spark):
+    # Prompts and the failing model are made up for the test.
     prompts = spark.createDataFrame([("A", "fine"), ("B", "boom")], "property_id string, prompt string")
 
     def model(texts):

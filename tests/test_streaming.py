@@ -109,3 +109,20 @@ def test_alert_stream_equals_batch_alerts(spark, data_dir_for):
     got = alerts.emitted_alerts(spark, out)
     assert got.count() == got.select("property_id").distinct().count()
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_idle_trigger_writes_nothing(spark, data_dir_for):
+    import time
+
+    src = data_dir_for("sf0.001")
+    out = tempfile.mkdtemp(prefix="inspectra-idle-")
+    query = landing.land_notes(spark, src, out, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        batches = sorted(n for n in os.listdir(f"{out}/inspection_logs") if n.startswith("batch_id="))
+        time.sleep(4)
+        query.processAllAvailable()
+        assert sorted(n for n in os.listdir(f"{out}/inspection_logs") if n.startswith("batch_id=")) == batches
+        assert batches == ["batch_id=0"]
+    finally:
+        query.stop()
