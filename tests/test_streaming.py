@@ -126,3 +126,38 @@ def test_idle_trigger_writes_nothing(spark, data_dir_for):
         assert batches == ["batch_id=0"]
     finally:
         query.stop()
+
+
+def test_end_to_end_stream_scores_its_own_tables(spark, data_dir_for):
+    from inspectra.operators import scoring
+    from inspectra.operators.current import current_notes
+    from inspectra.plans import enrichment
+    from inspectra.streaming import labelling, pipeline_stream
+
+    src = data_dir_for("sf0.001")
+    t = InspectionTables.load(spark, src)
+    s = scoring_job.compute_scores(t)
+    models = pipeline_stream.Models(
+        note_room=enrichment.train_note_room_model(s.notes).model,
+        note_defects=enrichment.train_note_defect_model(s.notes, s.note_labels).model,
+        note_sentiment=enrichment.train_note_sentiment_model(s.notes, s.note_labels).model,
+        photo_room=enrichment.train_image_room_model(t.image_raw, t.stage_files).model,
+        photo_defects=enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model)
+    root = tempfile.mkdtemp(prefix="inspectra-e2e-land-")
+    out = tempfile.mkdtemp(prefix="inspectra-e2e-")
+    for wave in range(2):
+        _write_wave(spark, src, root, wave)
+        pipeline_stream.start_pipeline(spark, root, out, t.stage_files, t.defect_weights, models,
+                                       max_files_per_trigger=1).awaitTermination()
+    tables = refresh.ScoreTables(out)
+    notes = landing.read_landed(spark, tables.landed("inspection_logs"), INSPECTION_LOGS)
+    photos = landing.read_landed(spark, tables.landed("image_raw"), IMAGE_RAW)
+    current, _ = current_notes(notes)
+    want = scoring.property_risk(scoring.score_rooms(
+        photos, labelling.current_photo_labels(spark, f"{out}/photo_labels"),
+        current, labelling.current_note_labels(spark, f"{out}/note_labels"), t.defect_weights))
+    got = pipeline_stream.current_property_scores(spark, out)
+    assert normalise(got.collect()) == normalise(want.collect())
+    stored = photos.join(t.stage_files.select(F.col("relative_path").alias("image_name")), "image_name", "left_semi")
+    assert stored.count() > 0
+    assert stored.filter(F.col("image_path") != F.concat(F.lit("@RAW_DATA_IMAGES/"), F.col("image_name"))).count() == 0
