@@ -19,7 +19,7 @@ FROM v GROUP BY inspection_id HAVING COUNT(*) > 1
 
 LATE_NOTES_SQL = """
 SELECT inspection_id, property_id, inspected_at, uploaded_at,
-       (EPOCH_US(uploaded_at) - EPOCH_US(inspected_at)) / 3600000000.0 AS delay_hours
+       CAST(EPOCH_US(uploaded_at) - EPOCH_US(inspected_at) AS DOUBLE) / 3600000000.0 AS delay_hours
 FROM (SELECT DISTINCT * FROM inspection_logs)
 WHERE EPOCH_US(uploaded_at) - EPOCH_US(inspected_at) > 48 * 3600000000
 """

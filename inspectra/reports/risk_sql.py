@@ -71,7 +71,7 @@ sets AS (
   GROUP BY b.property_id, b.room_name)
 SELECT property_id, room_name, note_defects, photo_defects,
   CASE WHEN LEN(LIST_DISTINCT(note_defects || photo_defects)) = 0 THEN NULL
-       ELSE LEN(LIST_INTERSECT(note_defects, photo_defects)) * 1.0
+       ELSE CAST(LEN(LIST_INTERSECT(note_defects, photo_defects)) AS DOUBLE)
             / LEN(LIST_DISTINCT(note_defects || photo_defects)) END AS jaccard
 FROM sets
 """)
@@ -93,7 +93,7 @@ SENTIMENT_BY_PROPERTY_SQL = with_scoring(", " + SENTIMENT_CTE.strip() + " SELECT
 
 SENTIMENT_RISK_CORRELATION_SQL = with_scoring(", " + SENTIMENT_CTE.strip() + """
 , xy AS (
-  SELECT s.negative * 1.0 / s.labelled AS x, CAST(p.total_property_severity_score AS DOUBLE) AS y
+  SELECT CAST(s.negative AS DOUBLE) / s.labelled AS x, CAST(p.total_property_severity_score AS DOUBLE) AS y
   FROM sentiment s JOIN property_risk_scores p ON s.property_id = p.property_id
   WHERE s.labelled > 0 AND p.total_property_severity_score IS NOT NULL)
 SELECT COUNT(*) AS properties,
@@ -214,6 +214,6 @@ hits AS (
   SELECT o.owner_name, k.defect, COUNT(*) AS rooms
   FROM owner_rooms o JOIN k ON o.property_id = k.property_id AND o.room_name = k.room_name
   GROUP BY o.owner_name, k.defect)
-SELECT h.owner_name, h.defect, h.rooms, t.scored_rooms, h.rooms * 1.0 / t.scored_rooms AS share
+SELECT h.owner_name, h.defect, h.rooms, t.scored_rooms, CAST(h.rooms AS DOUBLE) / t.scored_rooms AS share
 FROM hits h JOIN totals t ON h.owner_name = t.owner_name
 """)
