@@ -7,6 +7,7 @@ store results write them below a fresh folder in the shared checkpoint folder
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from inspectra.reports import quality, risk
 from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS, TABLE_SCHEMAS
 from inspectra.serving import evidence, lookups, views
 from inspectra.session import apply_job_conf, new_run_dir
+from inspectra.sources import fs
 from inspectra.sources.tables import InspectionTables
 from inspectra.streaming import activity, labelling, landing, pipeline_stream, refresh
 from inspectra.streaming import alerts as stream_alerts
@@ -414,59 +416,75 @@ def group_summaries(spark: SparkSession, tables_dir: str, model=None) -> DataFra
 # ---------------------------------------------------------------- models and enrichment
 
 
-def _save(spark: SparkSession, model, name: str) -> None:
-    model.write().overwrite().save(f"{new_run_dir(spark, 'models')}/{name}")
+NOTE_ROOM_MODEL = "note_room"
+NOTE_DEFECT_MODEL = "note_defects"
+NOTE_SENTIMENT_MODEL = "note_sentiment"
+PHOTO_ROOM_MODEL = "photo_room"
+PHOTO_DEFECT_MODEL = "photo_defects"
 
 
-def train_note_defect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _save(spark: SparkSession, model, name: str, models_dir: str | None) -> None:
+    root = models_dir or new_run_dir(spark, "models")
+    model.write().overwrite().save(f"{root}/{name}")
+
+
+def _model(spark: SparkSession, models_dir: str | None, name: str, train):
+    """A saved model from ``models_dir`` when there is one, else a freshly trained one."""
+    if models_dir and fs.exists(spark, f"{models_dir}/{name}"):
+        return PipelineModel.load(f"{models_dir}/{name}")
+    return train().model
+
+
+def train_note_defect_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Fit and save the note defect model; held-out quality per label."""
     s = _scores(spark, tables_dir)
     tr = enrichment.train_note_defect_model(s.notes, s.note_labels)
-    _save(spark, tr.model, "note_defects")
+    _save(spark, tr.model, NOTE_DEFECT_MODEL, models_dir)
+    if models_dir:
+        _save(spark, enrichment.train_note_sentiment_model(s.notes, s.note_labels).model,
+              NOTE_SENTIMENT_MODEL, models_dir)
     return tr.report.select("label", "support", "precision", "recall", "f1")
 
 
-def train_note_room_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_note_room_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Fit and save the note room model; held-out quality per room."""
     tr = enrichment.train_note_room_model(_scores(spark, tables_dir).notes)
-    _save(spark, tr.model, "note_room")
+    _save(spark, tr.model, NOTE_ROOM_MODEL, models_dir)
     return tr.report.select(F.col("cls").alias("room"), "support", "precision", "recall")
 
 
-def train_image_defect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_image_defect_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Fit and save the photo defect model; held-out quality per label."""
     t = _tables(spark, tables_dir)
     s = scoring_job.compute_scores(t)
     tr = enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files)
-    _save(spark, tr.model, "photo_defects")
+    _save(spark, tr.model, PHOTO_DEFECT_MODEL, models_dir)
     return tr.report.select("label", "support", "precision", "recall", "f1")
 
 
-def train_image_room_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_image_room_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Fit and save the photo room model; held-out quality per room."""
     t = _tables(spark, tables_dir)
     tr = enrichment.train_image_room_model(t.image_raw, t.stage_files)
-    _save(spark, tr.model, "photo_room")
+    _save(spark, tr.model, PHOTO_ROOM_MODEL, models_dir)
     return tr.report.select(F.col("cls").alias("room"), "support", "precision", "recall")
 
 
-def backfill_note_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_note_rooms(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Fill blank rooms of the current notes with the text room model; write the notes table."""
     s = _scores(spark, tables_dir)
     notes = s.notes.checkpoint()
-    model = enrichment.train_note_room_model(notes).model
+    model = _model(spark, models_dir, NOTE_ROOM_MODEL, lambda: enrichment.train_note_room_model(notes))
     path = f"{new_run_dir(spark, 'notes_filled')}/notes"
     enrichment.fill_note_rooms(notes, model).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("inspection_id", "property_id", "room_name", "inspector_notes")
 
 
-def backfill_note_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_note_issues(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Label every current note with defects and sentiment; upsert into the note label table."""
     s = _scores(spark, tables_dir)
-    notes, labels = s.notes.checkpoint(), s.note_labels.checkpoint()
-    defects = enrichment.train_note_defect_model(notes, labels).model
-    sentiment = enrichment.train_note_sentiment_model(notes, labels).model
-    issues = enrichment.label_notes(notes, defects, sentiment).withColumn("labeled_at", F.current_timestamp())
+    defects, sentiment = _note_models(spark, s, models_dir)
+    issues = enrichment.label_notes(s.notes, defects, sentiment).withColumn("labeled_at", F.current_timestamp())
     out, _ = upsert.upsert_latest(spark, new_run_dir(spark, "note_labels"), issues, "inspection_id", "labeled_at")
     return out.select("inspection_id", "inspector_notes", "note_sentiment", "note_defect")
 
@@ -479,23 +497,25 @@ def resolve_image_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def assign_image_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_image_rooms(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Overwrite the room of every photo with a stored file by the image room model; write the photo table."""
     t = _tables(spark, tables_dir)
     pixels = enrichment.named_file_pixels(t.image_raw, t.stage_files).checkpoint()
-    model = enrichment.train_image_room_model(t.image_raw, t.stage_files).model
+    model = _model(spark, models_dir, PHOTO_ROOM_MODEL,
+                   lambda: enrichment.train_image_room_model(t.image_raw, t.stage_files))
     path = f"{new_run_dir(spark, 'photos_rooms')}/photos"
     enrichment.assign_image_rooms(t.image_raw, pixels, model).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def backfill_image_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_image_issues(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Label every photo record with a path from its file; upsert into the photo label table by name."""
     t = _tables(spark, tables_dir)
     s = scoring_job.compute_scores(t)
     with_path = t.image_raw.filter(F.col("image_path").isNotNull())
     pixels = enrichment.named_file_pixels(with_path, t.stage_files).checkpoint()
-    model = enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model
+    model = _model(spark, models_dir, PHOTO_DEFECT_MODEL,
+                   lambda: enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files))
     issues = enrichment.label_images(t.image_raw, pixels, model)
     stamped = issues.filter(F.col("image_name").isNotNull()).withColumn("labeled_at", F.current_timestamp())
     upsert.upsert_latest(spark, new_run_dir(spark, "photo_labels"), stamped, "image_name", "labeled_at")
@@ -560,43 +580,49 @@ def stream_property_risk_refresh(spark: SparkSession, tables_dir: str) -> DataFr
     return refresh.current_property_scores(spark, refresh.ScoreTables(out))
 
 
-def _note_models(s: scoring_job.ScoreSet):
+def _note_models(spark: SparkSession, s: scoring_job.ScoreSet, models_dir: str | None = None):
+    """The note defect and sentiment models: saved ones when given, else fitted on the stored labels."""
     notes, labels = s.notes.checkpoint(), s.note_labels.checkpoint()
-    return (enrichment.train_note_defect_model(notes, labels).model,
-            enrichment.train_note_sentiment_model(notes, labels).model)
+    return (_model(spark, models_dir, NOTE_DEFECT_MODEL,
+                   lambda: enrichment.train_note_defect_model(notes, labels)),
+            _model(spark, models_dir, NOTE_SENTIMENT_MODEL,
+                   lambda: enrichment.train_note_sentiment_model(notes, labels)))
 
 
-def stream_note_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_note_issues(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Label landed notes as a stream and upsert by inspection_id; the current note label table."""
     s = _scores(spark, tables_dir)
-    defects, sentiment = _note_models(s)
+    defects, sentiment = _note_models(spark, s, models_dir)
     out = new_run_dir(spark, "note_labelling")
     labelling.start_note_labelling(spark, tables_dir, out, defects, sentiment).awaitTermination()
     return labelling.current_note_labels(spark, f"{out}/note_labels").select(
         "inspection_id", "inspector_notes", "note_sentiment", "note_defect")
 
 
-def stream_image_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_image_issues(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Label landed photo records from their files as a stream and upsert by name; the photo label table."""
     t = _tables(spark, tables_dir)
     s = scoring_job.compute_scores(t)
-    model = enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model
+    model = _model(spark, models_dir, PHOTO_DEFECT_MODEL,
+                   lambda: enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files))
     out = new_run_dir(spark, "photo_labelling")
     labelling.start_photo_labelling(spark, tables_dir, out, t.stage_files, model).awaitTermination()
     return labelling.current_photo_labels(spark, f"{out}/photo_labels").select(
         "image_name", "image_path", "image_defect")
 
 
-def stream_end_to_end_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_end_to_end_scores(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """One stream from landed notes and photos through labelling to current property scores."""
     t = _tables(spark, tables_dir)
     s = scoring_job.compute_scores(t)
-    defects, sentiment = _note_models(s)
+    defects, sentiment = _note_models(spark, s, models_dir)
     models = pipeline_stream.Models(
-        note_room=enrichment.train_note_room_model(s.notes).model, note_defects=defects,
-        note_sentiment=sentiment,
-        photo_room=enrichment.train_image_room_model(t.image_raw, t.stage_files).model,
-        photo_defects=enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files).model)
+        note_room=_model(spark, models_dir, NOTE_ROOM_MODEL, lambda: enrichment.train_note_room_model(s.notes)),
+        note_defects=defects, note_sentiment=sentiment,
+        photo_room=_model(spark, models_dir, PHOTO_ROOM_MODEL,
+                          lambda: enrichment.train_image_room_model(t.image_raw, t.stage_files)),
+        photo_defects=_model(spark, models_dir, PHOTO_DEFECT_MODEL,
+                             lambda: enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files)))
     out = new_run_dir(spark, "pipeline_stream")
     pipeline_stream.start_pipeline(spark, tables_dir, out, t.stage_files, t.defect_weights, models).awaitTermination()
     return pipeline_stream.current_property_scores(spark, out)

@@ -88,3 +88,18 @@ def test_batch_run_scores_its_own_tables_and_reruns_cleanly(spark, data_dir_for)
     assert second.note_labels.count() == first_labels
     assert sorted(second.scores.property_scores.collect()) == first_scores
     assert sorted(first.scores.property_scores.collect()) == first_scores
+
+
+def test_saved_models_are_reused(spark, data_dir_for):
+    import tempfile
+
+    root = data_dir_for("sf0.001")
+    models = tempfile.mkdtemp(prefix="inspectra-models-")
+    jobs.train_note_room_model(spark, root, models_dir=models)
+    jobs.train_note_defect_model(spark, root, models_dir=models)
+    a = jobs.backfill_note_issues(spark, root, models_dir=models)
+    b = jobs.backfill_note_issues(spark, root, models_dir=models)
+    key = ["inspection_id", "note_sentiment", "note_defect"]
+    assert sorted(a.select(*key).collect(), key=repr) == sorted(b.select(*key).collect(), key=repr)
+    filled = jobs.backfill_note_rooms(spark, root, models_dir=models)
+    assert filled.count() > 0
