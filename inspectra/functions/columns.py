@@ -32,11 +32,6 @@ def id_text(col: Column) -> Column:
     return col.cast("string")
 
 
-def labels_of(struct_col: str) -> Column:
-    """The label list inside a ``STRUCT<labels: ARRAY<STRING>>`` column (NULL-safe)."""
-    return F.col(struct_col).getField("labels")
-
-
 def photo_file_kind(content: Column) -> Column:
     """Classify file bytes: png, truncated_png, jpeg, empty or other.
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS
 from inspectra.streaming import logs
-from inspectra.streaming.landing import _trigger, table_stream
+from inspectra.streaming.landing import with_trigger, table_stream
 from inspectra.streaming.refresh import from_envelope, to_envelope
 
 INCREMENTS = T.StructType([
@@ -68,7 +68,7 @@ def start_activity_counts(spark: SparkSession, landing_root: str, out_dir: str,
     writer = notes.unionByName(photos).writeStream.foreachBatch(
         lambda df, bid: activity_batch(df, bid, out_dir)).option(
         "checkpointLocation", f"{out_dir}/_checkpoints/activity")
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
