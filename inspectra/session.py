@@ -84,22 +84,26 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for pandas UDFs), once per application.
+    """Make this package importable by local Python workers (for pandas UDFs), once per application.
 
-    Deployments that install the package on every executor need nothing
-    more; otherwise a zip of the package code is added with ``addPyFile``.
+    On a cluster the package is deployed with the job (``--py-files`` or an
+    installed wheel), so nothing is done there. A local session adds a zip of
+    the package code, written to its run folder, with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    folder = new_run_dir(spark, "package")
+    if "://" in folder and not folder.startswith("file:"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="inspectra-pkg-"), "inspectra.zip")
+    archive = os.path.join(folder.replace("file:", ""), "inspectra.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
+        for parent, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
-                    full = os.path.join(folder, name)
+                    full = os.path.join(parent, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
