@@ -1,12 +1,13 @@
 """Connected components of properties linked through shared photo names.
 
 Properties and photo names form a bipartite graph. Min-label propagation runs
-on that graph directly: each name takes the least label of its properties, each
-property the least label of its names. Property-to-property edges are never
-materialised, so a camera name shared by a million properties costs one
-aggregation row instead of a trillion pairs. Each round is two partial
-aggregations; labels are checkpointed to the shared checkpoint folder every
-round so the plan does not grow with the number of rounds.
+on that graph directly: each name takes the least label of its properties,
+each property the least label of its names and then its label's label.
+Property-to-property edges are never materialised, so a camera name shared by
+a million properties costs one aggregation row instead of a trillion pairs.
+Each round is two partial aggregations and one join; labels are checkpointed
+to the shared checkpoint folder every round so the plan does not grow with the
+number of rounds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,13 @@ MAX_ROUNDS = 200
 
 
 def component_labels(pairs: DataFrame, node: str, link: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, component)`` where component is the least node id reachable through shared links."""
+    """``(node, component)`` where component is the least node id reachable through shared links.
+
+    Each round propagates the least label across links and then jumps each
+    node to its label's label (its label is itself a node of the same
+    component), so long chains converge in a number of rounds logarithmic in
+    their length rather than linear.
+    """
     spark = pairs.sparkSession
     checkpoint_root(spark)
     pairs = pairs.select(node, link).distinct().checkpoint()
@@ -28,12 +35,16 @@ def component_labels(pairs: DataFrame, node: str, link: str, max_rounds: int = M
     for _ in range(max_rounds):
         via_link = pairs.join(labels, node).groupBy(link).agg(F.min("component").alias("lc"))
         proposed = pairs.join(via_link, link).groupBy(node).agg(F.min("lc").alias("lc"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("component", F.coalesce("lc", "component")).alias("component"),
-                           (F.col("lc") < F.col("component")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select(node, "component")
-        if updated.filter("changed").limit(1).count() == 0:
+        spread = labels.join(proposed, node, "left").select(
+            node, F.least("component", F.coalesce("lc", "component")).alias("component"),
+            F.col("component").alias("before"))
+        hop = spread.select(F.col(node).alias("_label"), F.col("component").alias("_jump"))
+        jumped = (spread.join(hop, spread["component"] == hop["_label"], "left")
+                  .select(node, F.least("component", F.coalesce("_jump", "component")).alias("component"),
+                          "before")
+                  .checkpoint())
+        labels = jumped.select(node, "component")
+        if jumped.filter(F.col("component") < F.col("before")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

@@ -220,3 +220,11 @@ def test_first_high_alerts_match_rescoring_at_every_event(spark, data_dir_for):
                                       "WHERE risk_category = 'High'").fetchall():
             want.setdefault(pid, (moment, float(total)))
     assert got == want and got
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    n = 200
+    pairs = spark.createDataFrame([(f"p{i:04d}", f"n{i}") for i in range(n)] +
+                                  [(f"p{i + 1:04d}", f"n{i}") for i in range(n)], "property_id string, image_name string")
+    labels = graph.component_labels(pairs, "property_id", "image_name", max_rounds=20)
+    assert {r.component for r in labels.collect()} == {"p0000"} and labels.count() == n + 1
