@@ -146,3 +146,20 @@ def test_repeated_label_rows_change_nothing(spark, golden):
 def test_score_chain_matches_duckdb_sql(spark, data_dir_for, name, sql, scale):
     root = data_dir_for(scale)
     assert_matches(getattr(jobs, name)(spark, root), root, sql)
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, data_dir_for):
+    from pyspark.sql import functions as F
+
+    from inspectra.plans import scoring_job
+    from inspectra.sources.tables import InspectionTables
+
+    t = InspectionTables.load(spark, data_dir_for("odd"))
+    base = scoring_job.compute_scores(t)
+    shuffled = InspectionTables(**{
+        name: getattr(t, name).repartition(7).orderBy(F.rand(11)).repartition(3)
+        for name in ("property_register", "inspection_logs", "inspection_logs_issues", "image_raw",
+                     "image_issues", "stage_files", "defect_weights")})
+    other = scoring_job.compute_scores(shuffled)
+    assert sorted(base.room_scores.collect()) == sorted(other.room_scores.collect())
+    assert sorted(base.property_scores.collect()) == sorted(other.property_scores.collect())
