@@ -130,6 +130,7 @@ def test_approximate_inventory_within_bounds(spark, data_dir_for):
     exact = {(r.property_id, r.room_name, r.image_based_count is None): r for r in s.inventory.collect()}
     approx_rows = approx.approx_room_inventory(s.images, s.notes).collect()
     assert len(approx_rows) == len(exact)
+    within_two, counted = 0, 0
     for r in approx_rows:
         e = exact[(r.property_id, r.room_name, r.image_based_count is None)]
         for col in ("image_based_count", "inspection_based_count"):
@@ -137,6 +138,9 @@ def test_approximate_inventory_within_bounds(spark, data_dir_for):
                 assert r[col] is None
             else:
                 assert abs(r[col] - e[col]) <= math.ceil(0.05 * e[col])
+                counted += 1
+                within_two += abs(r[col] - e[col]) <= math.ceil(0.02 * e[col])
+    assert within_two >= 0.99 * counted
 
 
 def test_score_quantiles_within_rank_error(spark, data_dir_for):
