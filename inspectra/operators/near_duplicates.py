@@ -5,7 +5,8 @@ and band keys are computed with built-in hash expressions inside the JVM. Rather
 than emitting every pair of notes that share a band bucket (quadratic in a hot
 bucket), each bucket is reduced to its least note id and the least note id of a
 *different* property; every note then checks at most one candidate per band,
-whose exact Jaccard similarity is verified before it is reported.
+whose exact Jaccard similarity is verified before it is reported. Notes with
+identical shingle sets also share one exact bucket, so copies are always found.
 """
 
 from __future__ import annotations
@@ -47,9 +48,14 @@ def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_wor
     checkpoint_root(notes.sparkSession)
     sig = docs.select("inspection_id", "property_id", "sh",
                       _minhash(F.col("sh"), bands * rows).alias("mh")).checkpoint()
-    keys = sig.select("inspection_id", "property_id", F.posexplode(F.transform(
+    banded = sig.select("inspection_id", "property_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("mh"), b * rows + 1, rows)))).alias("band", "bucket"))
+    # Identical shingle sets also share one exact bucket, so exact copies always
+    # find their least partner of another property, whatever else shares a band.
+    exact = sig.select("inspection_id", "property_id", F.lit(-1).alias("band"),
+                       F.xxhash64(F.array_sort("sh")).alias("bucket"))
+    keys = banded.unionByName(exact)
     per_prop = keys.groupBy("band", "bucket", "property_id").agg(F.min("inspection_id").alias("pid_min"))
     first = per_prop.groupBy("band", "bucket").agg(
         F.min(F.struct("pid_min", "property_id")).alias("m1"))
