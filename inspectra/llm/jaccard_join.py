@@ -42,8 +42,8 @@ _SETS = "doc_id long, n_shingles long, set_id long, sketch binary, blocks array<
 
 
 def sketch_of(shingles: np.ndarray) -> bytes:
-    """One parity bit per slot, with about as many slots as shingles; halves XOR to the sketch of half the slots."""
-    slots = 1 << min(16, max(6, int(len(shingles) - 1).bit_length()))
+    """One parity bit per slot, four slots or more per shingle; halves XOR to the sketch of half the slots."""
+    slots = 1 << min(18, max(6, int(len(shingles) - 1).bit_length() + 2))
     counts = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -178,7 +178,8 @@ def _similar(percent: int):
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the stored ``pairs`` whose whole shingle sets are similar enough."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    ids = stored(pairs.select(F.col("a").alias("doc_id")).distinct()
+                 .union(pairs.select("b").distinct()).distinct(), "candidate-ids")
     sets = stored(keep_ids(docs, ids, "doc_id").mapInArrow(_shingles, "id long, shingles binary"), "candidate-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
