@@ -5,7 +5,7 @@ photos; the current state of a key is the row with the greatest landing or
 labelling time. Two differing rows that share that greatest time are a
 conflict: the key is withheld and reported instead of picking one at random.
 
-The merge is one hash aggregation per key: it keeps the full row with the
+The merge is one aggregation per key: it keeps the full row with the
 largest ``(time, fingerprint)`` and only the fingerprint with the largest time
 and smallest fingerprint. If both fingerprints agree, the key has one winner;
 otherwise it is a conflict. ``max`` and ``min`` combine map-side, so a key
@@ -24,9 +24,15 @@ def _order_value(col: Column) -> Column:
     return F.unix_micros(col)
 
 
-def fingerprint(cols: list[str]) -> Column:
-    """A 96-bit fingerprint of the values of ``cols`` (two independent hashes)."""
-    values = [F.col(c) for c in cols]
+def fingerprint(df: DataFrame, cols: list[str]) -> Column:
+    """A 96-bit fingerprint of the values of ``cols`` (two independent hashes).
+
+    Hash functions skip NULLs, so a flag per column tells which are NULL, and
+    lists and structs are hashed as JSON that spells out theirs.
+    """
+    nested = {f.name for f in df.schema if f.dataType.typeName() in ("array", "map", "struct")}
+    values = [F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if c in nested else F.col(c) for c in cols]
+    values += [F.col(c).isNull() for c in cols]
     return F.struct(F.xxhash64(*values).alias("h1"), F.hash(*values).alias("h2"))
 
 
@@ -42,7 +48,7 @@ def merge_latest(df: DataFrame, key: list[str] | str, order_col: str) -> tuple[D
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
     t = _order_value(F.col(order_col))
-    fp = fingerprint(others)
+    fp = fingerprint(df, others)
     merged = df.groupBy(*keys).agg(
         F.max(F.struct(t.alias("t"), fp.alias("f"), F.struct(*[F.col(c) for c in others]).alias("r"))).alias("hi"),
         F.min(F.struct((-t).alias("t"), fp.alias("f"))).alias("lo"),

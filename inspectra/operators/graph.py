@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from inspectra.session import checkpoint_root
 
-MAX_ROUNDS = 200
 
-
-def component_labels(pairs: DataFrame, node: str, link: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(pairs: DataFrame, node: str, link: str) -> DataFrame:
     """``(node, component)`` where component is the least node id reachable through shared links.
 
     Each round propagates the least label across links and then jumps each
@@ -32,7 +30,7 @@ def component_labels(pairs: DataFrame, node: str, link: str, max_rounds: int = M
     checkpoint_root(spark)
     pairs = pairs.select(node, link).distinct().checkpoint()
     labels = pairs.select(node).distinct().withColumn("component", F.col(node))
-    for _ in range(max_rounds):
+    while True:
         via_link = pairs.join(labels, node).groupBy(link).agg(F.min("component").alias("lc"))
         proposed = pairs.join(via_link, link).groupBy(node).agg(F.min("lc").alias("lc"))
         spread = labels.join(proposed, node, "left").select(
@@ -46,7 +44,6 @@ def component_labels(pairs: DataFrame, node: str, link: str, max_rounds: int = M
         labels = jumped.select(node, "component")
         if jumped.filter(F.col("component") < F.col("before")).limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def linked_property_groups(images: DataFrame) -> DataFrame:

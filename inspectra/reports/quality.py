@@ -213,7 +213,7 @@ def list_photo_store(files: DataFrame) -> DataFrame:
 def unreferenced_store_files(images: DataFrame, files: DataFrame) -> DataFrame:
     """Stored files that no photo record names exactly."""
     names = images.select(F.col("image_name").alias("relative_path")).filter(F.col("relative_path").isNotNull())
-    return list_photo_store(files.join(names, "relative_path", "left_anti"))
+    return list_photo_store(files).join(names, "relative_path", "left_anti")
 
 
 def photo_file_integrity(files: DataFrame) -> DataFrame:
@@ -225,21 +225,12 @@ def photo_file_integrity(files: DataFrame) -> DataFrame:
 def duplicate_photo_content(files: DataFrame) -> DataFrame:
     """Files whose bytes equal another file's, with the group's first path and size.
 
-    Files are grouped by a SHA-256 digest and length, so the shuffle carries
-    32-byte keys rather than file bytes. Each group also checks that its
-    smallest and largest contents are identical; a digest collision would show
-    up there and such a group is split by the bytes themselves.
+    Files are equal if their SHA-256 digests and lengths are, so the bytes are
+    read where they lie and never shuffled.
     """
-    nonempty = files.filter(F.octet_length("content") > 0).select(
-        "relative_path", "content", F.sha2("content", 256).alias("digest"),
-        F.octet_length("content").alias("size"))
-    check = nonempty.groupBy("digest", "size").agg(
-        (F.min("content") == F.max("content")).alias("clean"))
-    keyed = nonempty.join(check, ["digest", "size"]).select(
-        "relative_path",
-        F.when(F.col("clean"), F.concat_ws(":", "digest", F.col("size").cast("string")))
-         .otherwise(F.concat_ws(":", "digest", F.base64("content"))).alias("group_key"))
-    groups = keyed.groupBy("group_key").agg(
+    keyed = files.filter(F.octet_length("content") > 0).select(
+        "relative_path", F.sha2("content", 256).alias("digest"), F.octet_length("content").alias("size"))
+    groups = keyed.groupBy("digest", "size").agg(
         F.min("relative_path").alias("group_first_path"), F.count("*").alias("group_size"))
-    return keyed.join(groups.filter("group_size > 1"), "group_key").select(
+    return keyed.join(groups.filter("group_size > 1"), ["digest", "size"]).select(
         "relative_path", "group_first_path", F.col("group_size").cast("bigint"))

@@ -79,8 +79,8 @@ def summary_prompts(findings: DataFrame, question: str = DEFAULT_QUESTION,
     joined = counts.join(top, "property_id")
     note = data_note(F.col("row_count"), max_rows)
     prompt = F.concat(
-        F.lit("You are a data analyst for a home inspection service. Summarise the findings below "
-              "clearly and concisely, with the key risks first.\n\nQuestion: " + question + "\n\nFindings "),
+        F.lit("The owner of a property must decide what to repair first. From its inspection findings, name the "
+              "most urgent repairs, the rooms they are in and what can wait.\n\nTask: " + question + "\n\nFindings "),
         note, F.lit(":\nroom | source | record | defect | severity\n"),
         F.array_join(F.transform("rows", lambda r: r["line"]), "\n"))
     return joined.select("property_id", F.col("row_count").cast("bigint"), note.alias("data_note"),

@@ -94,3 +94,14 @@ def test_merge_matches_naive_rules_for_any_rows_and_split(spark, rows, cut):
         c2, x2 = merge_latest(again, "k", "t")
         assert (sorted(((r.k, r.v) for r in c2.collect()), key=repr),
                 sorted({r.k for r in x2.collect()})) == got
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_conflicts(spark):
+    t = _t(0)
+    schema = "id long, room string, note string, defect struct<labels: array<string>>, at timestamp"
+    rows = [(1, "Kitchen", None, None, t), (1, None, "Kitchen", None, t),
+            (2, "a", "b", (None,), t), (2, "a", "b", None, t), (3, "a", None, ([],), t), (3, "a", None, ([None],), t),
+            (4, None, None, None, t), (4, None, None, None, t)]
+    current, conflicts = merge_latest(spark.createDataFrame(rows, schema), "id", "at")
+    assert [r.id for r in current.collect()] == [4]
+    assert {r.id for r in conflicts.collect()} == {1, 2, 3}

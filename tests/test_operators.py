@@ -7,6 +7,7 @@ import struct
 import zlib
 
 import duckdb
+import numpy as np
 from pyspark.sql import functions as F
 
 from inspectra import jobs
@@ -166,6 +167,48 @@ def test_evidence_captions(spark):
         ("y.png", "**Image Path:** @S/y.png | **Property Id:** P1 | **Room Name:** ", True)]
 
 
+def _photo(width, height, depth, color, scanlines, palette=b""):
+    """A made-up PNG with the given header and raw scanlines."""
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, color, 0, 0, 0))
+            + (chunk(b"PLTE", palette) if palette else b"") + chunk(b"IDAT", zlib.compress(scanlines)) + chunk(b"IEND", b""))
+
+
+def test_photos_of_any_size_and_depth_are_read():
+    red = b"\0" + b"\xff\0\0" * 100
+    expected = decode_rgb(_png(8, 8, [[255, 0, 0] * 8] * 8))
+    assert np.allclose(decode_rgb(_photo(100, 75, 8, 2, red * 75)), expected)
+    assert np.allclose(decode_rgb(_photo(3, 2, 8, 2, (b"\0" + b"\xff\0\0" * 3) * 2)), expected)
+    assert np.allclose(decode_rgb(_photo(10, 9, 8, 3, (b"\0" + b"\1" * 10) * 9, b"\0\0\0\xff\0\0")), expected)
+    assert np.allclose(decode_rgb(_photo(10, 9, 1, 3, (b"\0\xff\xc0") * 9, b"\0\0\0\xff\0\0")), expected)
+    assert np.allclose(decode_rgb(_photo(9, 9, 16, 2, (b"\0" + b"\xff\xff\0\0\0\0" * 9) * 9)), expected)
+
+
+def test_every_scanline_filter_is_undone():
+    rng = np.random.default_rng(3)
+    pixels = rng.integers(0, 256, (20, 11, 3))
+    lines = b""
+    for y in range(20):
+        line = bytes([y % 5])
+        for x in range(11):
+            for c in range(3):
+                a = int(pixels[y, x - 1, c]) if x else 0
+                b = int(pixels[y - 1, x, c]) if y else 0
+                d = int(pixels[y - 1, x - 1, c]) if x and y else 0
+                near = min((a, b, d), key=lambda v: abs(a + b - d - v))
+                line += bytes([(int(pixels[y, x, c]) - (0, a, b, (a + b) // 2, near)[y % 5]) % 256])
+        lines += line
+    plain = b"".join(b"\0" + row.astype(np.uint8).tobytes() for row in pixels)
+    assert decode_rgb(_photo(11, 20, 8, 2, lines)) == decode_rgb(_photo(11, 20, 8, 2, plain))
+
+
+def test_false_headers_give_no_features():
+    line = b"\0" + b"\1\2\3" * 8
+    for width, height in ((8, 9), (8, 2**31 - 1), (2**31 - 1, 2**31 - 1), (0, 8), (8, 0), (9, 8)):
+        assert decode_rgb(_photo(width, height, 8, 2, line * 8)) is None
+
+
 def test_summary_prompts_cap_rows(spark):
     rows = [("photo", "A", "Kitchen", f"r{i:03d}", "leak", 4, None) for i in range(51)] + \
            [("note", "B", None, f"{i}", "mold", 2, "negative") for i in range(50)]
@@ -230,5 +273,5 @@ def test_long_chain_converges_in_few_rounds(spark):
     n = 200
     pairs = spark.createDataFrame([(f"p{i:04d}", f"n{i}") for i in range(n)] +
                                   [(f"p{i + 1:04d}", f"n{i}") for i in range(n)], "property_id string, image_name string")
-    labels = graph.component_labels(pairs, "property_id", "image_name", max_rounds=20)
+    labels = graph.component_labels(pairs, "property_id", "image_name")
     assert {r.component for r in labels.collect()} == {"p0000"} and labels.count() == n + 1
