@@ -644,6 +644,14 @@ def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_alerts.emitted_alerts(spark, out)
 
 
+def defect_first_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each known defect of a property room was first reported, and by which source."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    return risk.defect_first_reported(s.images, s.photo_labels, s.notes, s.note_labels, t.inspection_logs,
+                                      t.defect_weights)
+
+
 def defect_findings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing month and known defect: rooms, properties and records reporting it."""
     t = _tables(spark, tables_dir)

@@ -217,3 +217,22 @@ hits AS (
 SELECT h.owner_name, h.defect, h.rooms, t.scored_rooms, CAST(h.rooms AS DOUBLE) / t.scored_rooms AS share
 FROM hits h JOIN totals t ON h.owner_name = t.owner_name
 """)
+
+DEFECT_FIRST_REPORTED_SQL = with_scoring("""
+, reported AS (
+  SELECT r.property_id, r.room_name, r.uploaded_at AS landed, 'photo' AS source, UNNEST(l.image_defect.labels) AS defect
+  FROM image_raw r JOIN current_photo_labels l ON r.image_name = l.image_name
+  UNION ALL
+  SELECT n.property_id, n.room_name, (SELECT MIN(x.uploaded_at) FROM inspection_logs x
+                                      WHERE x.inspection_id = n.inspection_id), 'note', UNNEST(l.note_defect.labels)
+  FROM current_notes n JOIN current_note_labels l ON n.inspection_id = l.inspection_id),
+ranked AS (
+  SELECT property_id, room_name, LOWER(defect) AS defect, landed, source,
+         MIN(landed) OVER (PARTITION BY property_id, room_name, LOWER(defect)) AS first_at
+  FROM reported
+  WHERE property_id IS NOT NULL AND room_name IS NOT NULL AND LOWER(defect) <> 'no damage'
+    AND LOWER(defect) IN (SELECT LOWER(defect) FROM defect_weights))
+SELECT property_id, room_name, defect, first_at AS first_reported_at,
+       CASE WHEN COUNT(DISTINCT source) = 2 THEN 'both' ELSE MIN(source) END AS first_source
+FROM ranked WHERE landed = first_at GROUP BY property_id, room_name, defect, first_at
+""")

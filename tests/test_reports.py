@@ -51,6 +51,7 @@ CASES = [
     ("property_view", views_sql.PROPERTY_VIEW_SQL),
     ("land_inspection_notes", quality_sql.LAND_INSPECTION_NOTES_SQL),
     ("land_image_records", quality_sql.LAND_IMAGE_RECORDS_SQL),
+    ("defect_first_reported", risk_sql.DEFECT_FIRST_REPORTED_SQL),
     ("defect_findings_by_month", risk_sql.DEFECT_FINDINGS_BY_MONTH_SQL),
     ("owner_defect_profile", risk_sql.OWNER_DEFECT_PROFILE_SQL),
 ]
