@@ -1,76 +1,146 @@
 """Near-copy detection for notes written for different properties (MinHash LSH).
 
-A note's shingles are its runs of three lower-cased words. MinHash signatures
-and band keys are computed with built-in hash expressions inside the JVM. Rather
-than emitting every pair of notes that share a band bucket (quadratic in a hot
-bucket), each bucket is reduced to its least note id and the least note id of a
-*different* property; every note then checks at most one candidate per band,
-whose exact Jaccard similarity is verified before it is reported. Notes with
-identical shingle sets also share one exact bucket, so copies are always found.
+A note's shingles are its runs of three lower-cased words. Notes that agree in a
+band of MinHash values share a bucket, and notes with identical shingles share
+one more. No bucket is expanded into its pairs. First every note checks one
+candidate per bucket: the least note of another property. Only notes that find no
+partner this way are then compared with everything in their buckets; what lies in
+a bucket counts once per distinct text there, and large buckets are split into
+parts, so crowded buckets lose nothing and no task holds a whole one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inspectra.session import checkpoint_root
+from inspectra.session import checkpoint_root, ship_package
 
-BANDS = 20
-ROWS_PER_BAND = 5
+BANDS = 25
+ROWS_PER_BAND = 10
 MIN_WORDS = 12
 THRESHOLD = 0.9
+#: Shingles of a bucket that one task compares at once (8 bytes each).
+PART_SHINGLES = 2_000_000
 
 
 def shingles(text, width: int = 3):
-    """Distinct runs of ``width`` consecutive lower-cased, whitespace-split words."""
+    """Hashes of the distinct runs of ``width`` consecutive lower-cased, whitespace-split words, in order."""
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
     n = F.size(words)
-    return F.when(n >= width, F.array_distinct(F.transform(
+    return F.when(n >= width, F.array_sort(F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(n - width + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(words, i, width), " "))))
+        lambda i: F.xxhash64(F.array_join(F.slice(words, i, width), " "))))))
+
+
+def band_keys(sets: pa.Array, bands: int, rows: int) -> np.ndarray:
+    """One row of ``bands`` bucket keys per non-empty shingle set; each digests ``rows`` MinHash values."""
+    starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+    shingle = sets.flatten().to_numpy().view(np.uint64)
+    rng = np.random.default_rng(17)
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(starts), 1))
+    for band in range(bands):
+        for flip, factor in rng.integers(0, 1 << 64, (rows, 2), np.uint64):
+            least = np.minimum.reduceat((shingle ^ flip) * (factor | np.uint64(1)), starts)
+            keys[:, band] = (keys[:, band] ^ least) * np.uint64(0x9E3779B97F4A7C15)
+            keys[:, band] ^= keys[:, band] >> np.uint64(32)
+    return keys
+
 
+def _with_buckets(bands: int, rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = band_keys(batch.column("sh"), bands, rows).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))],
+                                                 names=[*batch.schema.names, "buckets"])
+    return run
 
-def _minhash(sh, num: int):
-    return F.transform(F.sequence(F.lit(0), F.lit(num - 1)),
-                       lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(s, i))))
+
+def _least_similar(threshold: float):
+    """Per asking set, the least note of another property among ``others`` that is similar enough."""
+    def compare(asking: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asking) and len(others):
+            sizes = others["sh"].map(len).to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            known, codes = np.unique(np.concatenate(others["sh"].to_list()), return_inverse=True)
+            ids, owners = others["note_id"].to_numpy(), others["property_id"].to_numpy()
+            for set_id, owner, own in zip(asking["set_id"], asking["property_id"], asking["sh"]):
+                held = np.isin(known, own)
+                common = np.add.reduceat(held[codes], starts, dtype=np.int64)
+                good = (common >= threshold * (len(own) + sizes - common)) & (owners != owner)
+                if good.any():
+                    found.append((set_id, ids[good].min()))
+        return pd.DataFrame(found, columns=["set_id", "partner_id"])
+    return compare
+
+
+def _first_partners(notes: DataFrame, threshold: float) -> DataFrame:
+    """``inspection_id``, ``partner_id`` of notes similar to the least note of another property in a bucket."""
+    keys = notes.select("inspection_id", "property_id", F.explode(F.array_append("buckets", F.col("set_id"))).alias("bucket"))
+    per_prop = keys.groupBy("bucket", "property_id").agg(F.min("inspection_id").alias("pid_min"))
+    first = per_prop.groupBy("bucket").agg(F.min(F.struct("pid_min", "property_id")).alias("m1"))
+    second = (per_prop.join(first, "bucket").filter(F.col("property_id") != F.col("m1.property_id"))
+              .groupBy("bucket").agg(F.min("pid_min").alias("m2")))
+    cands = (keys.join(first.join(second, "bucket"), "bucket")
+             .select("inspection_id",
+                     F.when(F.col("property_id") != F.col("m1.property_id"), F.col("m1.pid_min"))
+                      .otherwise(F.col("m2")).alias("partner_id")).distinct())
+    left = notes.select("inspection_id", "sh")
+    right = notes.select(F.col("inspection_id").alias("partner_id"), F.col("sh").alias("psh"))
+    common = F.size(F.array_intersect("sh", "psh"))
+    return (cands.join(left, "inspection_id").join(right, "partner_id")
+            .filter(common >= threshold * (F.size("sh") + F.size("psh") - common))
+            .groupBy("inspection_id").agg(F.min("partner_id").alias("partner_id")))
+
+
+def _remaining_partners(notes: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """``set_id``, ``partner_id`` for shingle sets of notes not in ``found``, from all that shares a bucket."""
+    # a set that two properties share has found its partners already, so each of these has one property
+    asking = (notes.join(found, "inspection_id", "left_anti").dropDuplicates(["set_id"])
+              .select("set_id", "property_id", "sh", F.explode("buckets").alias("bucket")))
+    least = notes.groupBy("set_id", "property_id").agg(F.min("inspection_id").alias("note_id"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("note_id"))
+    least = least.withColumn("rank", rank).filter("rank <= 2").drop("rank")
+    placed = (notes.dropDuplicates(["set_id"]).select("set_id", F.size("sh").alias("size"),
+                                                      F.explode("buckets").alias("bucket")))
+    shared = (placed.join(asking.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket")
+              .agg(F.count("*").alias("sets"), F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
+              .filter("sets > 1").select("bucket", "parts").checkpoint())
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    asking = asking.join(shared, "bucket").withColumn("asks", own).withColumn("part", every).drop("parts")
+    others = (placed.select("set_id", "bucket").join(shared, "bucket").withColumn("part", own)
+              .withColumn("asks", every).drop("parts").join(least, "set_id")
+              .join(notes.dropDuplicates(["set_id"]).select("set_id", "sh"), "set_id"))
+    by = ["bucket", "asks", "part"]
+    # toDF gives the columns identities of their own, which a cogroup of related tables needs
+    others = others.select(*by, "note_id", "property_id", "sh").toDF(*by, "note_id", "property_id", "sh")
+    return (asking.groupBy(*by).cogroup(others.groupBy(*by))
+            .applyInPandas(_least_similar(threshold), "set_id long, partner_id long")
+            .groupBy("set_id").agg(F.min("partner_id").alias("partner_id")))
 
 
 def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
                          bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """Notes with a near copy (shingle Jaccard >= threshold) under another property, with the least partner."""
+    """Notes with a near copy (shingle Jaccard >= threshold) under another property, with the least partner found."""
+    checkpoint_root(notes.sparkSession)
+    ship_package(notes.sparkSession)
     words = F.size(F.filter(F.split(F.lower("inspector_notes"), r"\s+"), lambda w: w != ""))
     docs = (notes.filter(F.col("property_id").isNotNull() & F.col("inspector_notes").isNotNull())
-            .filter(words >= min_words)
-            .select("inspection_id", "property_id", shingles(F.col("inspector_notes")).alias("sh")))
-    # Checkpoint the signatures: several branches read them, and the optimizer would
-    # otherwise inline the MinHash expression into every band and every branch.
-    checkpoint_root(notes.sparkSession)
-    sig = docs.select("inspection_id", "property_id", "sh",
-                      _minhash(F.col("sh"), bands * rows).alias("mh")).checkpoint()
-    banded = sig.select("inspection_id", "property_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(F.col("mh"), b * rows + 1, rows)))).alias("band", "bucket"))
-    # Identical shingle sets also share one exact bucket, so exact copies always
-    # find their least partner of another property, whatever else shares a band.
-    exact = sig.select("inspection_id", "property_id", F.lit(-1).alias("band"),
-                       F.xxhash64(F.array_sort("sh")).alias("bucket"))
-    keys = banded.unionByName(exact)
-    per_prop = keys.groupBy("band", "bucket", "property_id").agg(F.min("inspection_id").alias("pid_min"))
-    first = per_prop.groupBy("band", "bucket").agg(
-        F.min(F.struct("pid_min", "property_id")).alias("m1"))
-    second = (per_prop.join(first, ["band", "bucket"])
-              .filter(F.col("property_id") != F.col("m1.property_id"))
-              .groupBy("band", "bucket").agg(F.min("pid_min").alias("m2")))
-    buckets = first.join(second, ["band", "bucket"])
-    cands = (keys.join(buckets, ["band", "bucket"])
-             .select("inspection_id",
-                     F.when(F.col("property_id") != F.col("m1.property_id"), F.col("m1.pid_min"))
-                      .otherwise(F.col("m2")).alias("partner_id"))
-             .filter(F.col("partner_id").isNotNull()).distinct())
-    left = sig.select("inspection_id", "property_id", "sh")
-    right = sig.select(F.col("inspection_id").alias("partner_id"), F.col("sh").alias("psh"))
-    scored = cands.join(left, "inspection_id").join(right, "partner_id").withColumn(
-        "sim", F.size(F.array_intersect("sh", "psh")) / F.size(F.array_union("sh", "psh")))
-    return (scored.filter(F.col("sim") >= threshold)
-            .groupBy("inspection_id", "property_id").agg(F.min("partner_id").alias("partner_id")))
+            .filter(words >= max(min_words, 3))
+            .select("inspection_id", "property_id", shingles(F.col("inspector_notes")).alias("sh"))
+            .withColumn("set_id", F.xxhash64("sh")))
+    described = docs.mapInArrow(_with_buckets(bands, rows), "inspection_id long, property_id string, sh array<long>, "
+                                                            "set_id long, buckets array<long>").checkpoint()
+    first = _first_partners(described, threshold).checkpoint()
+    more = _remaining_partners(described, first, threshold)
+    rest = (described.join(first, "inspection_id", "left_anti").join(more, "set_id")
+            .select("inspection_id", "partner_id"))
+    return described.select("inspection_id", "property_id").join(first.unionByName(rest), "inspection_id")

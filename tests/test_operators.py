@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import struct
 import zlib
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from inspectra import jobs
@@ -112,6 +114,26 @@ def test_near_duplicates_match_brute_force(spark, data_dir_for):
         assert len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) >= 0.8
 
 
+@pytest.mark.parametrize("pairs, crowd", [(30, 50), (5, 400)])
+def test_near_duplicates_are_found_in_crowded_buckets(spark, monkeypatch, pairs, crowd):
+    # The notes are made-up words: each pair of near copies lies among looser copies with smaller ids.
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 400)
+    rng = random.Random(4)
+    rows, copies = [], {}
+    for pair in range(pairs):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for k in range(crowd + 2):
+            words = list(base)
+            for at in rng.sample(range(3, 57, 6), 3) if k < crowd else [59]:
+                words[at] = f"x{rng.randrange(10**6)}"
+            rows.append((pair * 1000 + k, f"P{pair}-{k}", " ".join(words)))
+        copies |= {pair * 1000 + crowd: pair * 1000 + crowd + 1, pair * 1000 + crowd + 1: pair * 1000 + crowd}
+    notes = spark.createDataFrame(rows, "inspection_id long, property_id string, inspector_notes string")
+    got = {r.inspection_id: r.partner_id for r in near_duplicates.near_duplicate_notes(notes).collect()}
+    assert set(got.items()) <= set(copies.items())
+    assert len(got) >= 0.95 * len(copies)
+
+
 def test_stratified_sample_is_exact_seeded_and_whole_rows(spark):
     df = spark.range(0, 30011).select(F.col("id").cast("string").alias("k"),
                                        (F.col("id") % 3).cast("string").alias("band"))
