@@ -110,9 +110,10 @@ def _remaining_partners(notes: DataFrame, found: DataFrame, threshold: float) ->
     least = least.withColumn("rank", rank).filter("rank <= 2").drop("rank")
     placed = (notes.dropDuplicates(["set_id"]).select("set_id", F.size("sh").alias("size"),
                                                       F.explode("buckets").alias("bucket")))
+    # of two sets in a bucket, each was the other's first candidate
     shared = (placed.join(asking.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket")
               .agg(F.count("*").alias("sets"), F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
-              .filter("sets > 1").select("bucket", "parts").checkpoint())
+              .filter("sets > 2").select("bucket", "parts").checkpoint())
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     asking = asking.join(shared, "bucket").withColumn("asks", own).withColumn("part", every).drop("parts")
