@@ -74,6 +74,13 @@ def labels_from_json(text: Column) -> Column:
     return F.from_json(text, LABELS_JSON_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+def unreadable_json(text: Column, schema: str) -> Column:
+    """Whether ``text`` is given but is no valid JSON of the form ``schema`` (a struct type)."""
+    fields = f"{schema.removesuffix('>')}, _unread: string>"
+    parsed = F.from_json(text, fields, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread"})
+    return text.isNotNull() & ((F.trim(text) == "") | parsed.getField("_unread").isNotNull())
+
+
 def first_label(labels_struct: Column) -> Column:
     """The first label of a label struct, NULL when there is none."""
     return F.get(labels_struct.getField("labels"), 0)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from inspectra.operators import approx, graph, near_duplicates, sampling, scoring
 from inspectra.operators import current as current_ops
-from inspectra.plans import batch_pipeline, enrichment, history, scoring_job, upsert
-from inspectra.reports import quality, risk
+from inspectra.plans import batch_pipeline, enrichment, history, property_upkeep, scoring_job, upsert
+from inspectra.reports import quality, risk, stale_rooms
 from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS, TABLE_SCHEMAS
 from inspectra.serving import evidence, lookups, views
 from inspectra.session import apply_job_conf, new_run_dir
@@ -316,6 +316,18 @@ def unlabelled_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unlabelled_backlog(s.notes, s.note_labels, s.images, s.photo_labels)
 
 
+def stale_room_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms whose photos or notes changed after their last label, to be labelled and scored again."""
+    t = _tables(spark, tables_dir)
+    return stale_rooms.stale_room_scores(t.image_raw, t.image_issues, t.inspection_logs, t.inspection_logs_issues)
+
+
+def reconcile_property_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store notes and photos under registered property ids; report each miswritten id and its effect."""
+    return property_upkeep.reconcile_property_ids(
+        spark, _tables(spark, tables_dir), new_run_dir(spark, "reconciled_ids"))
+
+
 def shared_image_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Photo names recorded under more than one property."""
     return quality.shared_image_names(_tables(spark, tables_dir).image_raw)

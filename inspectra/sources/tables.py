@@ -46,9 +46,9 @@ class InspectionTables:
 
 
 def create_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Create (or replace) an empty table with the declared schema of ``name`` at ``path``."""
+    """Create an empty table with the declared schema of ``name`` at ``path``; a table already there stays."""
     empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
-    empty.write.mode("overwrite").parquet(path)
+    empty.write.mode("ignore").parquet(path)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 

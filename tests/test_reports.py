@@ -6,8 +6,8 @@ import pytest
 from duck_sql import assert_matches, duck_rows
 
 from inspectra import jobs
-from inspectra.plans import scoring_job
-from inspectra.reports import quality_sql, risk_sql
+from inspectra.plans import property_upkeep, scoring_job
+from inspectra.reports import quality_sql, risk_sql, stale_rooms
 from inspectra.serving import lookups, views_sql
 from inspectra.sources.tables import InspectionTables
 
@@ -38,6 +38,8 @@ CASES = [
     ("orphan_label_rows", quality_sql.ORPHAN_LABEL_ROWS_SQL),
     ("unknown_defect_labels", quality_sql.UNKNOWN_DEFECT_LABELS_SQL),
     ("unlabelled_backlog", quality_sql.UNLABELLED_BACKLOG_SQL),
+    ("stale_room_scores", stale_rooms.STALE_ROOM_SCORES_SQL),
+    ("reconcile_property_ids", property_upkeep.RECONCILE_PROPERTY_IDS_SQL),
     ("shared_image_names", quality_sql.SHARED_IMAGE_NAMES_SQL),
     ("missing_photo_files", quality_sql.MISSING_PHOTO_FILES_SQL),
     ("unreferenced_store_files", quality_sql.UNREFERENCED_STORE_FILES_SQL),
