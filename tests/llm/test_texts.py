@@ -147,3 +147,14 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
            license_scan.licenses_of_files(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got["a/x.py"] == ("MIT", "a/LICENSE") and got["a/b/c/d.py"] == ("Apache-2.0", "a/b/COPYING")
     assert got["a/b/e.py"] == ("MIT", "a/b/e.py") and got["z.py"] == got[None] == (None, None)
+
+
+def _licences(spark, files):
+    rows = spark.createDataFrame(files, "path string, text string").repartition(3)
+    return {r.path: r.license for r in license_scan.licenses_of_files(rows).collect()}
+
+
+def test_common_words_around_a_notice_do_not_hide_it_in_large_trees(spark):
+    notice = "You may use this file for your own work under the Apache License, Version 2.0."
+    prose = "you may use this file for your own work under the sun"
+    assert _licences(spark, [(f"{k}.txt", prose) for k in range(3000)] + [("a.txt", notice)])["a.txt"] == "Apache-2.0"
