@@ -20,20 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inspectra.llm.license_notices import notices
 from inspectra.llm.shared import prepare_python, small, stored
 
-#: The usual notices of common licences, by their short identifiers.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is free software under the GNU Lesser General Public License version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal.",
-}
 #: The least cosine at which a part of a file counts as a notice.
 COSINE = 0.6
 #: The weight of a term that all files hold.
@@ -151,7 +140,7 @@ def licenses_of_files(files: DataFrame, templates: list[tuple[str, str]] | None
     closest match counts, then the first by name.
     """
     prepare_python(files.sparkSession)
-    own = stored(notice_of_files(files, templates or list(TEMPLATES.items())), "license-notices")
+    own = stored(notice_of_files(files, templates or notices()), "license-notices")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     granted = (own.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull())
                .groupBy(folder.alias("folder"))

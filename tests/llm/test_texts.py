@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib import resources
 
 import pytest
 
@@ -154,6 +155,30 @@ def _licences(spark, files):
     return {r.path: r.license for r in license_scan.licenses_of_files(rows).collect()}
 
 
+def test_licence_texts_headers_and_versions_are_told_apart(spark):
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in
+            resources.files("inspectra.llm").joinpath("license_texts").iterdir()}
+    apache = full["Apache-2.0"][full["Apache-2.0"].index("Licensed under the Apache License"):]
+    gnu = full["GPL-2.0"][full["GPL-2.0"].index("This program is free software"):].split("\n\n")[0]
+    files = {f"{name}/LICENSE": (name, f"Copyright (c) 2019 Some Owner\n\n{text}") for name, text in full.items()}
+    files |= {f"{name}/src/a.c": (name, "int a;") for name in full}
+    files |= {
+        "h/apache.py": ("Apache-2.0", "".join(f"# {line}\n" for line in apache.splitlines()) + "import os\n"),
+        "h/gnu.c": ("GPL-2.0", "/* A tool.\n *\n" + "".join(f" * {line}\n" for line in gnu.splitlines()) + " */\nint main;"),
+        "h/bsd2.c": ("BSD-2-Clause", f"/*\n{full['BSD-2-Clause']}*/\nint b;"),
+        "h/bsd3.c": ("BSD-3-Clause", f"/*\n{full['BSD-3-Clause']}*/\nint b;"),
+        "l/title": ("MIT", "MIT License"), "l/spdx": ("MIT", "// SPDX-License-Identifier: MIT\nint c;"),
+        "l/later": ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later"),
+        "l/other": (None, "# SPDX-License-Identifier: Zlib"),
+        "l/grant": ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+        "l/bsd": ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are"),
+        "l/gnu2": ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        "l/gnu3": ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        "l/cc": ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        "l/nc": ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), "l/none": (None, "the general public may use this software")}
+    assert _licences(spark, [(path, text) for path, (_, text) in files.items()]) == {p: n for p, (n, _) in files.items()}
+
+
 def test_common_words_around_a_notice_do_not_hide_it_in_large_trees(spark):
     notice = "You may use this file for your own work under the Apache License, Version 2.0."
     prose = "you may use this file for your own work under the sun"
