@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from importlib import resources
 
+import pyarrow as pa
 import pytest
 
 from inspectra.llm import decontamination, jaccard_join, language_model, license_scan, mixing, quality, secret_scan
@@ -124,6 +125,24 @@ def test_language_model_base_is_exact_and_the_model_beats_it(spark):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_contexts_come_from_all_training_texts_and_no_others(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(("le", "de", "et") if k % 97 == 0 else ("the", "of", "and"), k=30)) for k in range(24_000)]
+    held_out = [zlib.crc32(str(k).encode()) % 10 == 0 for k in range(len(texts))]
+    docs = spark.createDataFrame([(k, "secret " * 30 if h else t) for k, (t, h) in enumerate(zip(texts, held_out))],
+                                 "doc_id long, text string").repartition(3)
+    seen, cluster = [], language_model._kinds_of
+    monkeypatch.setattr(language_model, "_kinds_of", lambda words, follows, kinds: seen.append((words, follows)) or cluster(
+        words, follows, kinds))
+    language_model.language_model_scores(docs)
+    words, follows = seen[0]
+    known = {language_model._tokens(pa.array([w]))[0][0]: w for w in ("le", "de", "et", "the", "of", "and", "secret")}
+    assert sorted(known.get(w, "end") for w in words) == ["and", "de", "end", "et", "le", "of", "the"]
+    # every token is frequent here, so only the last one of each batch has no follower
+    tokens = 31 * held_out.count(False)
+    assert tokens - 100 < follows.sum() < tokens
+
+
 def test_secrets_equal_a_plain_search(spark):
     # made-up credentials
     texts = ["é password = 'abcdefghijkl' x", "token: secret: abcdefghijklmno", "API-KEY=short apikey=0123456789abcdef01", None,
