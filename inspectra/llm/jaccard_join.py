@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inspectra.llm.shared import keep_ids, prepare_python, stored
+from inspectra.llm.shared import BROADCAST_IDS, keep_ids, prepare_python, small, stored
 from inspectra.llm.words import mix, shingle_sets
 from inspectra.operators.graph import component_labels
 
@@ -248,10 +248,28 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                     .alias("component_id")))
 
 
+def _with_own_ids(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``_id``: ``doc_id`` where one text has it, otherwise a hash of both above usual ids."""
+    text = F.xxhash64("text")
+    several = stored(documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("x"), F.max(text).alias("y"))
+                     .where("x < y").select(F.col("doc_id").alias("_several")), "ids-of-several-texts")
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    return (documents.join(small(several, BROADCAST_IDS), F.col("doc_id") == F.col("_several"), "left")
+            .withColumn("_shared", F.col("doc_id").isNull() | F.col("_several").isNotNull())
+            .withColumn("_id", F.when(F.col("_shared"), hashed).otherwise(F.col("doc_id").cast("long"))).drop("_several"))
+
+
 def first_of_each_group(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``documents`` that are the least ``doc_id`` of their group of similar documents."""
-    groups = similar_documents(documents, percent)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi")
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return kept.withColumn("_row", F.row_number().over(once)).where("_row = 1").drop("_row")
+    """One row of ``documents`` per group of similar texts: the least ``doc_id`` that only one text has.
+
+    Rows without ``doc_id``, and different texts that share one, are compared like all
+    others; where a group has no other rows, a hash decides. Rows that are equal in
+    ``doc_id`` and text are kept once.
+    """
+    rows = _with_own_ids(documents)
+    texts = rows.select(F.col("_id").alias("doc_id"), "text", "_shared")
+    once = texts.where("_shared").dropDuplicates(["doc_id"]).unionByName(texts.where("not _shared"))
+    first = similar_documents(once, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
+    kept = rows.join(first, "_id", "left_semi")
+    same = Window.partitionBy("_id").orderBy(F.xxhash64("text"))
+    return kept.withColumn("_row", F.row_number().over(same)).where("_row = 1").select(documents.columns)

@@ -70,6 +70,13 @@ def test_no_documents_no_groups(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept_unless_they_are_copies(spark):
+    a, b, c, d, e = (" ".join(_words(40, 700 + k)) for k in range(5))
+    rows = [(1, a), (2, a), (None, a + " more"), (None, b), (None, b), (7, c), (7, d), (7, d), (8, d), (None, e), (9, None)]
+    kept = jaccard_join.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6 and {tuple(r) for r in kept} == {(1, a), (None, b), (7, c), (8, d), (None, e), (9, None)}
+
+
 def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark):
     items = {k: _words(20 + 9 * k, 500 + k) for k in range(6)}
     noise = [_words(200, 900 + k) for k in range(12)]
