@@ -1,7 +1,7 @@
 """Find benchmark passages inside documents.
 
 A SimHash is taken of every benchmark item and of every window of a document
-that has as many words as an item: each bit is the majority vote of the words'
+that has as many words as an item, or fewer at the end of the document: each bit is the majority vote of the words'
 hashes, so windows that differ in a word or two differ in few bits. Fingerprints
 are cut into more blocks than bits may differ; two within that radius agree in
 at least one block, so joining on single blocks misses none of them. Candidates
@@ -31,7 +31,8 @@ BLOCKS = 16
 #: Items with more words are searched in equal parts of up to this size.
 PART_WORDS = 60
 #: Texts are first searched at every fourth word. A passage this similar can't have lost all its runs there: it has
-#: kept three quarters of them, and changing a word costs the runs of five neighbouring words.
+#: kept three quarters of them, and changing a word costs the runs of five neighbouring words. Items with fewer runs
+#: than this are searched at every word.
 FIRST_STEP = 4
 #: Rows of benchmark shingles that may be broadcast (at most 40 MB); more are joined with a shuffle.
 BROADCAST_SHINGLES = 1_000_000
@@ -118,8 +119,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
     known = small(known, BROADCAST_SHINGLES)
     spelled = stored(benchmark.select(words_of(F.col("text")).alias("words"))
                      .select(F.explode(shingles_of("words")).alias("shingle")).distinct(), "benchmark-shingles")
+    step = 1 if items.where(F.size("item_shingles") < FIRST_STEP).head(1) else FIRST_STEP
     quoting = stored(texts.select("doc_id", words_of(F.col("text")).alias("words"))
-                     .select("doc_id", F.explode(shingles_of("words", FIRST_STEP)).alias("shingle"))
+                     .select("doc_id", F.explode(shingles_of("words", step)).alias("shingle"))
                      .join(small(spelled, BROADCAST_SHINGLES), "shingle", "left_semi").select("doc_id").distinct(),
                      "quoting-documents")
     worded = stored(texts.join(small(quoting, BROADCAST_IDS), "doc_id", "left_semi")
@@ -139,9 +141,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
                     "window-starts")
     printed = stored(starts.select("doc_id", "first_word", _fingerprints(F.col("ahead")).alias("prints")),
                      "window-fingerprints")
+    # the last window of a text may be shorter than the item, as far as the similarity allows
+    runs_left, runs_of_item = F.size("prints") - SHINGLE_WORDS + 1, F.col("size") - SHINGLE_WORDS + 1
     windows = (printed.join(F.broadcast(sizes)).withColumn("size", F.explode("sizes"))
-               .where(F.size("prints") >= F.col("size"))
-               .select("doc_id", "first_word", "size", F.get("prints", F.col("size") - 1).alias("window_print")))
+               .where((runs_left > 0) & (runs_left * 100 >= runs_of_item * percent))
+               .select("doc_id", "first_word", "size",
+                       F.get("prints", F.least(F.size("prints"), "size") - 1).alias("window_print")))
     indexed = items.select("item_id", "size", "item_print", _blocks("item_print").alias("block"))
     near = stored(windows.select("*", _blocks("window_print").alias("block"))
                   .join(small(indexed, BROADCAST_SHINGLES // 10), ["size", "block"])
@@ -150,7 +155,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
     parts = items.select("item_id", "size", "item_print", "item_shingles")
     near = stored(near.join(starts, ["doc_id", "first_word"]).join(parts, ["item_id", "size", "item_print"])
                   .withColumn("ahead", F.slice("ahead", F.lit(1), F.col("size")))
-                  .select("doc_id", "item_id", "first_word", "size", "item_shingles",
+                  .select("doc_id", "item_id", "first_word", F.size("ahead").alias("size"), "item_shingles",
                           shingles_of("ahead").alias("window_shingles")), "candidates")
     near = (near.withColumn("similarity", _weighted_similarity("item_shingles", "window_shingles"))
             .where(F.col("similarity") * 100 >= percent))

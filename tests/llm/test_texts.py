@@ -90,6 +90,16 @@ def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark):
     assert {r.doc_id: (r.first_word, r.n_words) for r in found}[2] == (53, len(items[2]))
 
 
+def test_short_items_and_cut_off_copies_are_found(spark):
+    short, long, noise = _words(5, 801), _words(30, 802), _words(40, 803)
+    docs = [(k, " ".join(noise[:k] + short + noise[k:])) for k in range(4)]
+    docs += [(10, " ".join(long[:-1])), (11, " ".join(noise + long[:-2])), (12, " ".join(long[:15])), (13, " ".join(noise))]
+    benchmark = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    found = decontamination.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {
+        *((k, 1, k + 1, 5) for k in range(4)), (10, 2, 1, 29), (11, 2, 41, 28)}
+
+
 def test_poisson_repetitions_reach_the_target_shares(spark):
     docs = spark.range(30_000).selectExpr("id doc_id", "'abc' text", "if(id % 10 = 0, null, 'hot') source", "1 copy")
     weights = spark.createDataFrame([("hot", 1.0), (None, 1.0)], "source string, weight double")
