@@ -11,9 +11,9 @@ verified on the shingle sets themselves.
 Only the groups matter, so no bucket is expanded into all its pairs at first:
 every document is tried against one other document of its buckets. Later passes
 look only at buckets that still hold documents of different groups and try
-every pair that the sketches allow, so that no link between groups is lost. The
-blocks miss a pair exactly at the threshold about once in 50,000 times and more
-similar ones far more rarely.
+every pair that the sketches allow. The blocks themselves can miss a pair by
+chance: at most about one in 6,600 where a text holds another at exactly the
+threshold, by a Poisson estimate, and more similar ones far more rarely.
 """
 
 from __future__ import annotations
