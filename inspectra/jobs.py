@@ -22,6 +22,7 @@ from inspectra.sources import fs
 from inspectra.sources.tables import InspectionTables
 from inspectra.streaming import activity, labelling, landing, pipeline_stream, refresh
 from inspectra.streaming import alerts as stream_alerts
+from inspectra.streaming import history as stream_history
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> InspectionTables:
@@ -656,6 +657,14 @@ def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_alerts.emitted_alerts(spark, out)
 
 
+def property_risk_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every property's score and risk band over time; a lasting ``history_dir`` is extended by what has landed since."""
+    t = _tables(spark, tables_dir)
+    out = history_dir or new_run_dir(spark, "risk_history")
+    stream_history.start_history(spark, tables_dir, out, t.defect_weights).awaitTermination()
+    return stream_history.risk_history(spark, out)
+
+
 def defect_first_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each known defect of a property room was first reported, and by which source."""
     t = _tables(spark, tables_dir)

@@ -16,20 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS
 from inspectra.streaming import logs
-from inspectra.streaming.landing import with_trigger, table_stream
-from inspectra.streaming.refresh import from_envelope, to_envelope
+from inspectra.streaming.case_files import from_envelope, to_envelope
+from inspectra.streaming.landing import table_stream, with_trigger
 
 INCREMENTS = T.StructType([
     T.StructField("property_id", T.StringType()), T.StructField("note_rows", T.LongType()),
     T.StructField("photo_rows", T.LongType()), T.StructField("new_notes", T.LongType()),
     T.StructField("new_photos", T.LongType()), T.StructField("last_uploaded_at", T.TimestampType())])
+#: Hash buckets of the keys seen so far.
+BUCKETS = 32
 KEYS = T.StructType([T.StructField("property_id", T.StringType()), T.StructField("key", T.StringType())])
 
 
 def _first_seen(spark: SparkSession, keys: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
-    seen = logs.read_log(spark, log_dir, KEYS, before=batch_id).drop(logs.BATCH)
+    """Keys not seen before, logged for later batches; only the hash buckets of ``keys`` are read."""
+    seen = logs.read_buckets(spark, log_dir, KEYS, batch_id - 1, keys.select("key").distinct(), "key", BUCKETS)
     cond = keys["property_id"].eqNullSafe(seen["property_id"]) & (keys["key"] == seen["key"])
-    return keys.join(seen, cond, "left_anti")
+    new = keys.join(seen, cond, "left_anti").checkpoint()
+    logs.write_buckets(new, log_dir, batch_id, "key", BUCKETS)
+    return new
 
 
 def activity_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -40,10 +45,8 @@ def activity_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     note_keys = notes.select("property_id", F.col("inspection_id").cast("string").alias("key")).distinct()
     photo_keys = (photos.filter(F.col("image_name").isNotNull())
                   .select("property_id", F.col("image_name").alias("key")).distinct())
-    new_notes = _first_seen(spark, note_keys, f"{out_dir}/note_keys", batch_id).checkpoint()
-    new_photos = _first_seen(spark, photo_keys, f"{out_dir}/photo_keys", batch_id).checkpoint()
-    logs.write_batch(new_notes, f"{out_dir}/note_keys", batch_id)
-    logs.write_batch(new_photos, f"{out_dir}/photo_keys", batch_id)
+    new_notes = _first_seen(spark, note_keys, f"{out_dir}/note_keys", batch_id)
+    new_photos = _first_seen(spark, photo_keys, f"{out_dir}/photo_keys", batch_id)
 
     def part(df, note_rows, photo_rows, nn, np_, ts):
         return df.select("property_id", F.lit(note_rows).cast("bigint").alias("note_rows"),

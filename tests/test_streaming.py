@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 import pytest
 from duck_sql import normalise
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inspectra.plans import scoring_job
 from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS
@@ -92,7 +96,8 @@ def test_activity_counts_survive_a_restart(spark, data_dir_for):
     assert got == want
 
 
-def test_alert_stream_equals_batch_alerts(spark, data_dir_for):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_alerts_do_not_depend_on_arrival_order(spark, data_dir_for, order):
     from inspectra.operators.alerts import first_high_alerts
     from inspectra.streaming import alerts
 
@@ -100,15 +105,71 @@ def test_alert_stream_equals_batch_alerts(spark, data_dir_for):
     root = tempfile.mkdtemp(prefix="inspectra-alerts-land-")
     out = tempfile.mkdtemp(prefix="inspectra-alerts-")
     weights = read_table(spark, src, "defect_weights")
-    for wave in range(WAVES):
+    for wave in order:
         _write_wave(spark, src, root, wave)
         alerts.start_alerts(spark, root, out, weights, max_files_per_trigger=1).awaitTermination()
     t = InspectionTables.load(spark, src)
     want = first_high_alerts(t.inspection_logs, t.inspection_logs_issues, t.image_raw, t.image_issues,
                              t.defect_weights)
-    got = alerts.emitted_alerts(spark, out)
-    assert got.count() == got.select("property_id").distinct().count()
-    assert normalise(got.collect()) == normalise(want.collect())
+    assert normalise(alerts.emitted_alerts(spark, out).collect()) == normalise(want.collect())
+
+
+def test_history_of_several_runs_equals_the_scores_of_each_moment(spark, data_dir_for):
+    from inspectra.streaming import history
+
+    src = data_dir_for("odd")
+    root = tempfile.mkdtemp(prefix="inspectra-history-land-")
+    out = tempfile.mkdtemp(prefix="inspectra-history-")
+    tables = InspectionTables.load(spark, src)
+    for wave in (0, 1, 2, None):
+        if wave is not None:
+            _write_wave(spark, src, root, wave)
+        history.start_history(spark, root, out, tables.defect_weights).awaitTermination()
+    assert len(os.listdir(f"{out}/periods")) == WAVES
+    periods = history.risk_history(spark, out).checkpoint()
+    state = ["property_id", "total_property_severity_score", "risk_category"]
+    present = scoring_job.compute_scores(tables).property_scores
+    assert normalise(periods.filter("valid_to IS NULL").select(*state).collect()) == normalise(present.collect())
+    changes = [r[0] for r in periods.select("valid_from").distinct().orderBy("valid_from").collect()]
+    for moment in (changes[0], changes[len(changes) // 3], changes[-5]):
+        valid = periods.filter((F.col("valid_from") <= F.lit(moment))
+                               & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
+        want = scoring_job.compute_scores(tables, cutoff=moment).property_scores
+        assert normalise(valid.select(*state).collect()) == normalise(want.collect())
+
+
+def test_a_batch_reads_only_the_buckets_it_touches(spark):
+    """Made-up rows: a note that moves between properties, and a label that comes before its note."""
+    from inspectra.streaming.case_files import CaseFiles, to_envelope
+
+    files = CaseFiles(tempfile.mkdtemp(prefix="inspectra-cases-"), buckets=16)
+    notes = spark.range(200).select(F.col("id").alias("inspection_id"), F.concat(F.lit("P"), F.col("id") % 50).alias("property_id"),
+                                    F.lit("Kitchen").alias("room_name"))
+    labels = spark.createDataFrame([(7,), (500,)], "inspection_id long")
+    files.file(to_envelope(notes, "inspection_logs").unionByName(to_envelope(labels, "inspection_logs_issues")), 0)
+    moved = spark.createDataFrame([(7, "P-new"), (500, "P-other")], "inspection_id long, property_id string")
+    cases = files.file(to_envelope(moved, "inspection_logs"), 1)
+    assert {r[0] for r in cases.touched.collect()} == {"P7", "P-new", "P-other"}
+    assert {r[0] for r in cases.notes().select("inspection_id").distinct().collect()} == {7, 57, 107, 157, 500}
+    assert {r[0] for r in cases.note_labels().select("inspection_id").distinct().collect()} == {7, 500}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        cases.rows.explain("formatted")
+    buckets = re.search(r"PartitionFilters: .*bucket#\d+ (?:IN|INSET) \(?([\d, ]+)", plan.getvalue()).group(1)
+    assert len(buckets.split(",")) <= 3
+
+
+def test_photo_labels_keep_every_name(spark):
+    """Made-up label rows whose paths tie, in one batch or over two."""
+    from inspectra.streaming import labelling, logs
+
+    log = tempfile.mkdtemp(prefix="inspectra-photo-log-")
+    at = "timestamp'2025-05-01 10:00:00'"
+    for batch, rows in enumerate((f"('a', 'x', {at}), ('a', 'y', {at}), ('b', NULL, {at})", f"('a', NULL, {at}), ('b', 'z', {at})")):
+        df = spark.sql(f"SELECT * FROM VALUES {rows} AS t(image_name, image_path, uploaded_at)")
+        df = df.withColumn("image_defect", F.lit(None).cast(labelling.LABELS))
+        logs.write_batch(df.select(*labelling.PHOTO_LABEL_LOG.fieldNames()), log, batch)
+    got = {r.image_name: r.image_path for r in labelling.current_photo_labels(spark, log).collect()}
+    assert got == {"a": "y", "b": "z"}
 
 
 def test_idle_trigger_writes_nothing(spark, data_dir_for):
@@ -150,8 +211,12 @@ def test_end_to_end_stream_scores_its_own_tables(spark, data_dir_for):
         pipeline_stream.start_pipeline(spark, root, out, t.stage_files, t.defect_weights, models,
                                        max_files_per_trigger=1).awaitTermination()
     tables = refresh.ScoreTables(out)
-    notes = landing.read_landed(spark, tables.landed("inspection_logs"), INSPECTION_LOGS)
+    notes = landing.read_landed(spark, tables.landed("inspection_logs"), T.StructType(INSPECTION_LOGS.fields).add(
+        "landed_row", "long"))
     photos = landing.read_landed(spark, tables.landed("image_raw"), IMAGE_RAW)
+    landed = [spark.read.parquet(f"{root}/{name}.parquet") for name in ("inspection_logs", "image_raw")]
+    assert [notes.count(), photos.count()] == [df.count() for df in landed]
+    assert photos.filter("coalesce(image_name, '') = ''").count() > 0
     current, _ = current_notes(notes)
     want = scoring.property_risk(scoring.score_rooms(
         photos, labelling.current_photo_labels(spark, f"{out}/photo_labels"),
