@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from inspectra.operators import approx, graph, near_duplicates, sampling, scoring
 from inspectra.operators import current as current_ops
 from inspectra.plans import batch_pipeline, enrichment, history, property_upkeep, scoring_job, upsert
-from inspectra.reports import quality, risk, stale_rooms
+from inspectra.reports import exposure, quality, risk, stale_rooms
+from inspectra.reports import unlisted_defects as unlisted
 from inspectra.schemas import IMAGE_RAW, INSPECTION_LOGS, TABLE_SCHEMAS
 from inspectra.serving import evidence, lookups, views
 from inspectra.session import apply_job_conf, new_run_dir
 from inspectra.sources import fs
-from inspectra.sources.tables import InspectionTables
+from inspectra.sources.tables import InspectionTables, table_path
 from inspectra.streaming import activity, labelling, landing, pipeline_stream, refresh
 from inspectra.streaming import alerts as stream_alerts
 from inspectra.streaming import history as stream_history
@@ -361,6 +362,19 @@ def duplicate_photo_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_photo_content(_tables(spark, tables_dir).stage_files)
 
 
+def photo_exposure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, brightness and contrast of photos from phones and cameras; NULL where a photo can't be read."""
+    apply_job_conf(spark)
+    return exposure.photo_exposure(spark.read.parquet(table_path(tables_dir, "camera_photos")))
+
+
+def discover_unlisted_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring problems in notes that no defect label covers."""
+    t = _tables(spark, tables_dir)
+    s = scoring_job.compute_scores(t)
+    return unlisted.unlisted_defects(s.notes, s.note_labels, t.defect_weights)
+
+
 # ---------------------------------------------------------------- views and evidence
 
 
@@ -530,7 +544,10 @@ def backfill_image_issues(spark: SparkSession, tables_dir: str, models_dir: str
     model = _model(spark, models_dir, PHOTO_DEFECT_MODEL,
                    lambda: enrichment.train_image_defect_model(t.image_raw, s.photo_labels, t.stage_files))
     issues = enrichment.label_images(t.image_raw, pixels, model)
-    stamped = issues.filter(F.col("image_name").isNotNull()).withColumn("labeled_at", F.current_timestamp())
+    # Records of one photo may differ in their path, which would make them a conflict; the greatest path stands.
+    named = issues.filter(F.col("image_name").isNotNull()).groupBy("image_name").agg(
+        F.max(F.struct("image_path", "image_defect")).alias("r")).select("r.image_path", "image_name", "r.image_defect")
+    stamped = named.withColumn("labeled_at", F.current_timestamp())
     upsert.upsert_latest(spark, new_run_dir(spark, "photo_labels"), stamped, "image_name", "labeled_at")
     return issues
 

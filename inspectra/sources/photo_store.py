@@ -20,7 +20,7 @@ def _files(spark: SparkSession, root: str, pattern: str | None) -> DataFrame:
     return reader.load(root)
 
 
-def _relative(path_col, root: str):
+def relative_path(path_col, root: str):
     """The part of a listed path below ``root`` (scheme and leading folders removed)."""
     tail = root.rstrip("/").split("://", 1)[-1].lstrip("/")
     stripped = F.regexp_replace(path_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "")
@@ -30,7 +30,7 @@ def _relative(path_col, root: str):
 def list_store(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """``relative_path, size_bytes, last_modified`` of every file below ``root``."""
     files = _files(spark, root, pattern)
-    return files.select(_relative(F.col("path"), root).alias("relative_path"),
+    return files.select(relative_path(F.col("path"), root).alias("relative_path"),
                         F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("last_modified"))
 
@@ -38,5 +38,5 @@ def list_store(spark: SparkSession, root: str, pattern: str | None = None) -> Da
 def read_store(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """``relative_path, content, last_modified`` of every file below ``root`` (the stage_files layout)."""
     files = _files(spark, root, pattern)
-    return files.select(_relative(F.col("path"), root).alias("relative_path"), "content",
+    return files.select(relative_path(F.col("path"), root).alias("relative_path"), "content",
                         F.col("modificationTime").alias("last_modified"))
