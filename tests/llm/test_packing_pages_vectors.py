@@ -62,6 +62,6 @@ def test_nearest_vectors_reach_the_promised_recall(spark):
         gap[query] = np.inf
         hits += len({v for v, _ in near} & set(np.argsort(gap, kind="stable")[:10].tolist()))
         assert all(score == gap[v] for v, score in near)
-    assert len(found) == 30 and hits >= 270
+    assert len(found) == 30 and hits >= 270 and all(len(near) == 10 for near in found.values())
     assert [v for v, _ in found[0]] == list(range(1, 11))
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
