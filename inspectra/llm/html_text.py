@@ -45,6 +45,8 @@ PARTS = ["nav navigation navbar menu breadcrumb breadcrumbs toc", "header masthe
          "head script style button select input"]
 PART_OF = {word: k for k, words in enumerate(PARTS) for word in words.split()}
 N_FEATURES = len(PARTS) * 2 + 9
+#: Share of training pages without telling names, and the mark of those whose article is bare text.
+PLAIN_SHARE, BARE = 0.35, "<!--bare-->"
 
 
 class Element:
@@ -126,7 +128,11 @@ def node_features(nodes: list[Element]) -> np.ndarray:
 
 
 def training_pages(count: int, seed: int = 11) -> Iterator[tuple[str, None]]:
-    """Pages laid out at random from parts whose role is known; article elements carry ``data-main``."""
+    """Pages laid out at random from parts whose role is known; article elements carry ``data-main``.
+
+    Some are plain: their article stands in unnamed or unknown wrappers, in a table or in none at all, and so may their
+    menu and footer. A page that begins with ``BARE`` has its article as text outside any element.
+    """
     rng = np.random.default_rng(seed)
 
     def words(low: int, high: int) -> str:
@@ -165,6 +171,18 @@ def training_pages(count: int, seed: int = 11) -> Iterator[tuple[str, None]]:
         after = [part("section div", "comments discussion", said), part("footer div", "footer copyright", words(2, 40)),
                  part("aside div", "sidebar related widget", f"<h3>{words(1, 4)}</h3><p>{words(3, 50)}</p>" + items(2, 9)),
                  *odd]
+        if rng.random() < PLAIN_SHARE:
+            menu, foot = f"<div>{items(3, 14)}</div>", f"<div>{words(2, 9)} {items(0, 3)}</div>"
+            inside = "".join(b for b in blocks if "data-main" in b) or f"<p data-main>{words(5, 180)}</p>"
+            text = words(4, 200)
+            body = [inside, f"<div data-main>{inside}</div>", f"<div class=page data-main><div class=col data-main>{inside}</div></div>",
+                    f"<table><tr><td>{items(3, 12)}</td><td data-main>{inside}</td></tr></table>",
+                    f"<table><tr><td data-main>{text}</td></tr></table>", f"<div data-main>{text}</div>", text][rng.integers(0, 7)]
+            before, after = [*before[:2], menu], [*after[:3], foot]
+            lone = rng.random() < .5
+            yield (BARE if body == text else "") + "".join(x for x in [*([] if lone else before), body, *([] if lone else after)]
+                                                           if x == body or rng.random() < .4)
+            continue
         yield "".join(x for x in before if rng.random() < .5) + body + "".join(x for x in after if rng.random() < .5)
 
 
@@ -212,17 +230,17 @@ class BoostedTrees:
         return total
 
 
-def fit_main_text_model(spark: SparkSession, pages: int = 700) -> BoostedTrees:
+def fit_main_text_model(spark: SparkSession, pages: int = 1800) -> BoostedTrees:
     """Fit on elements of laid-out pages; their number bounds the work whatever is extracted later."""
     rows = []
     for page in training_pages(pages):
         marks = [m for m in TOKEN.finditer(page) if m[3] and not m[2] and m[3].lower() not in INLINE | VOID]
         _, nodes = read_page(page)
-        for m, node, values in zip(marks, nodes[1:], node_features(nodes)[1:]):
-            rows.append((float("data-main" in (m[4] or "")), values.tolist()))
+        main = [page.startswith(BARE), *("data-main" in (m[4] or "") for m in marks)]
+        rows += [(float(label), values.tolist()) for label, values in zip(main, node_features(nodes))]
     data = spark.createDataFrame(rows, "label double, numbers array<double>").select(
         "label", array_to_vector("numbers").alias("features")).repartition(4).cache()
-    model = GBTClassifier(maxIter=15, maxDepth=5, stepSize=0.3, seed=5).fit(data)
+    model = GBTClassifier(maxIter=25, maxDepth=6, stepSize=0.3, seed=5).fit(data)
     data.unpersist()
     return BoostedTrees(model)
 

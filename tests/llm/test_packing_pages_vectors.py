@@ -65,3 +65,15 @@ def test_nearest_vectors_reach_the_promised_recall(spark):
     assert len(found) == 30 and hits >= 270 and all(len(near) == 10 for near in found.values())
     assert [v for v, _ in found[0]] == list(range(1, 11))
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_plain_pages_give_their_text_without_telling_names(spark):
+    first = "The surveyor walked through every room and wrote down what had to be repaired before winter. " * 3
+    both = f"<p>{first}</p><p>A second paragraph tells how long the work took and who paid for it in the end.</p>"
+    menu = "<div><ul>" + "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in range(7)) + "</ul></div>"
+    pages = [first, f"<p>{first}</p>", f"<div>{first}</div>", f"<div>{both}</div>",
+             f"<table><tr><td>{menu}</td><td>{both}</td></tr></table>", f'<div class="page"><div class="col">{both}</div></div>',
+             f"<html><body>{menu}<div>{both}</div><div>Imprint 2024</div></body></html>"]
+    texts = html_text.main_texts(pages, html_text.fit_main_text_model(spark))
+    assert texts[:3] == [first.strip()] * 3
+    assert texts[3:] == [first.strip() + "\n\n" + both.split("<p>")[2].removesuffix("</p>")] * 4
