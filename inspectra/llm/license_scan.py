@@ -29,6 +29,8 @@ COSINE = 0.6
 LEAST_WEIGHT = 0.1
 #: Terms that one worker counts before it hands them on, and weights that may be broadcast.
 COUNTED_TERMS, BROADCAST_TERMS = 200_000, 200_000
+#: The most frequent terms, whose weights every worker knows. All others weigh at least as much as the rarest of these.
+COMMON_TERMS = 20_000
 #: Names of files that hold the licence of their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
@@ -78,8 +80,14 @@ def notice_of_files(files: DataFrame, templates: list[tuple[str, str]]) -> DataF
     own_terms = {(name, frozenset(terms(" ".join(_NAMING.findall(text)))), frozenset(terms(_OWNER.sub("", text)).items()))
                  for name, text in templates}
     vocabulary = sorted({t for *_, found in own_terms for t, _ in found})
-    counts = {r["term"]: r["files"] for r in held.where(F.col("term").isin(vocabulary)).collect()}
-    weight = {t: math.log((1 + total) / (1 + counts.get(t, 0))) + LEAST_WEIGHT for t in vocabulary}
+    counts = dict.fromkeys(vocabulary, 0) | {r["term"]: r["files"] for r in held.where(F.col("term").isin(vocabulary)).collect()}
+    common = {r["term"]: r["files"] for r in held.orderBy(F.desc("files"), "term").limit(COMMON_TERMS).collect()}
+
+    def weight_of(held_by: int) -> float:
+        return math.log((1 + total) / (1 + held_by)) + LEAST_WEIGHT
+
+    weight = {t: weight_of(n) for t, n in (counts | common).items()}
+    rare = weight_of(min(common.values(), default=0))
     named, unnamed = [], []
     for name, naming, found in sorted(own_terms, key=lambda x: (x[0], sorted(x[2]))):
         values = {t: (1 + math.log(n)) * weight[t] for t, n in found}
@@ -103,7 +111,7 @@ def notice_of_files(files: DataFrame, templates: list[tuple[str, str]]) -> DataF
                                 for name, naming, own in candidates if naming <= values.keys()), default=(0.0, None))
             known = sum(v * v for v in values.values())
             others = [(t, n) for t, n in found.items() if t not in weight]
-            least = known + sum(((1 + math.log(n)) * LEAST_WEIGHT) ** 2 for _, n in others)
+            least = known + sum(((1 + math.log(n)) * rare) ** 2 for _, n in others)
             if shared and shared >= (COSINE - 1e-9) * math.sqrt(least):
                 yield {"license": name, "shared": shared, "known": known, "others": [{"term": t, "n": n} for t, n in others]}
 
