@@ -31,8 +31,8 @@ BLOCKS = 16
 #: Items with more words are searched in equal parts of up to this size.
 PART_WORDS = 60
 #: Texts are first searched at every fourth word. A passage this similar can't have lost all its runs there: it has
-#: kept three quarters of them, and changing a word costs the runs of five neighbouring words. Items with fewer runs
-#: than this are searched at every word.
+#: kept three quarters of them, and changing a word costs the runs of five neighbouring words. If an item has no more
+#: runs than this, a copy without its last word has too few, so texts are searched at every word.
 FIRST_STEP = 4
 #: Rows of benchmark shingles that may be broadcast (at most 40 MB); more are joined with a shuffle.
 BROADCAST_SHINGLES = 1_000_000
@@ -119,7 +119,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
     known = small(known, BROADCAST_SHINGLES)
     spelled = stored(benchmark.select(words_of(F.col("text")).alias("words"))
                      .select(F.explode(shingles_of("words")).alias("shingle")).distinct(), "benchmark-shingles")
-    step = 1 if items.where(F.size("item_shingles") < FIRST_STEP).head(1) else FIRST_STEP
+    step = 1 if items.where(F.size("item_shingles") <= FIRST_STEP).head(1) else FIRST_STEP
     quoting = stored(texts.select("doc_id", words_of(F.col("text")).alias("words"))
                      .select("doc_id", F.explode(shingles_of("words", step)).alias("shingle"))
                      .join(small(spelled, BROADCAST_SHINGLES), "shingle", "left_semi").select("doc_id").distinct(),
@@ -166,6 +166,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that hold no passage of the benchmark."""
-    found = benchmark_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    """The rows of ``documents`` that hold no passage of the benchmark, with all their columns.
+
+    Rows are told apart by id and text together, so a row without ``doc_id`` is
+    searched too, and a clean text stays when another row with its id goes.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = stored(benchmark_passages(documents.select(row.alias("doc_id"), "text"), benchmark)
+                   .select(F.col("doc_id").alias("found")).distinct(), "contaminated-rows")
+    return documents.join(small(found, BROADCAST_IDS), row == F.col("found"), "left_anti")

@@ -59,10 +59,13 @@ def mixed_sources(documents: DataFrame, weights: DataFrame | None = None, flatte
                   seed: int = 0) -> DataFrame:
     """Copies of the rows of ``documents`` in random order, with a column ``copy`` (from 1).
 
-    Needs ``doc_id``, ``text`` and ``source``; all columns are kept. Rows with the
+    Needs ``doc_id``, ``text`` and ``source``; all columns are kept. If there is a
+    ``copy`` among them, the new column is called ``copy_`` instead. Rows with the
     same ``doc_id`` repeat equally often; a NULL id or text counts as a value.
     """
-    columns = [c for c in documents.columns if c != "copy"]
+    columns, copy = documents.columns, "copy"
+    while copy in columns:
+        copy += "_"
     rates = (repetition_rates(documents, weights, flattening)
              .withColumn("_draws", F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int"))
              .withColumn("_steps", _poisson_steps(F.col("rate") / F.col("_draws")))
@@ -73,8 +76,8 @@ def mixed_sources(documents: DataFrame, weights: DataFrame | None = None, flatte
         F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
         lambda total, draw: total + F.size(F.filter(
             "_steps", lambda step: step <= _uniform(F.col("doc_id"), F.lit(seed), draw))))
-    order = F.xxhash64(F.lit(seed), "doc_id", "copy", F.lit("order"))
+    order = F.xxhash64(F.lit(seed), "doc_id", copy, F.lit("order"))
     return (documents.select(columns).join(rates, F.col("source").eqNullSafe(F.col("_of")))
             .withColumn("_count", count).where("_count > 0")
-            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
+            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias(copy))
             .repartition(order).sortWithinPartitions(order))

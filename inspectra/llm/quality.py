@@ -10,7 +10,7 @@ of good documents at that output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inspectra.llm.shared import prepare_python, stored
+from inspectra.llm.shared import keep_ids, prepare_python, stored
 from inspectra.llm.words import hash_words, text_bytes
 
 #: Cosine features, ridge penalty, and the most labelled rows a model is fitted on (a hash sample beyond).
@@ -124,6 +124,38 @@ def _fit(rows: DataFrame, penalty: float) -> FourierRidge:
     return model
 
 
+def _known_labels(labels: DataFrame, training_rows: int) -> DataFrame:
+    """``doc_id`` and ``label`` of about ``training_rows`` labelled documents at most, without the held-out fold."""
+    known = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
+             .agg(F.min("quality").cast("double").alias("label"), F.max("quality").alias("most"))
+             .where("label = most").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0).select("doc_id", "label"))
+    kept = min(1.0, training_rows / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < kept * 1_000_000)
+
+
+def _learn(described: DataFrame, known: DataFrame, penalty: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Fit and calibrate on the labelled rows of ``described``; the result turns statistics into scores."""
+    rows = stored(described.join(known, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4))),
+                  "labelled-statistics")
+    if rows.select("part").distinct().count() < 4:
+        return lambda statistics: np.full(len(statistics), 0.5)
+    model = _fit(rows.where("part > 0"), penalty)
+    raw = rows.where("part = 0").mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays(
+            [pa.array(model.raw(_matrix(b.column("statistics")))), b.column("label")], names=["raw", "label"])
+            for b in batches if b.num_rows), "raw double, label double")
+    steps = IsotonicRegression(featuresCol="raw", labelCol="label").fit(stored(raw, "calibration"))
+    edges, shares = steps.boundaries.toArray(), np.clip(steps.predictions.toArray(), 0, 1)
+    final = _fit(rows, penalty)
+
+    def score(statistics: np.ndarray) -> np.ndarray:
+        raw = final.raw(statistics)
+        # a slight slope keeps documents on one calibrated step in the order of the model's output
+        return 0.98 * np.interp(raw, edges, shares) + 0.02 / (1 + np.exp(-4 * (raw - 0.5)))
+
+    return score
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
                    penalty: float = PENALTY) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``documents``.
@@ -137,43 +169,34 @@ def quality_scores(documents: DataFrame, labels: DataFrame, training_rows: int =
     prepare_python(documents.sparkSession)
     described = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                        .mapInArrow(_statistics, "doc_id long, statistics array<double>"), "text-statistics")
-    fold = F.crc32(F.col("doc_id").cast("string"))
-    known = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
-             .agg(F.min("quality").cast("double").alias("label"), F.max("quality").alias("most"))
-             .where("label = most").where(fold % 5 != 0).select("doc_id", "label"))
-    usable = known.count()
-    kept = min(1.0, training_rows / max(usable, 1))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < kept * 1_000_000)
-    rows = stored(described.join(known, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4))),
-                  "labelled-statistics")
-    held_out = F.coalesce(fold % 5 == 0, F.lit(True))
-    if rows.select("part").distinct().count() < 4:
-        scored = described.select("doc_id", F.lit(0.5).alias("score"))
-    else:
-        model = _fit(rows.where("part > 0"), penalty)
-        raw = rows.where("part = 0").mapInArrow(
-            lambda batches: (pa.RecordBatch.from_arrays(
-                [pa.array(model.raw(_matrix(b.column("statistics")))), b.column("label")], names=["raw", "label"])
-                for b in batches if b.num_rows), "raw double, label double")
-        steps = IsotonicRegression(featuresCol="raw", labelCol="label").fit(stored(raw, "calibration"))
-        edges, shares = steps.boundaries.toArray(), np.clip(steps.predictions.toArray(), 0, 1)
-        model = _fit(rows, penalty)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    raw = model.raw(_matrix(batch.column("statistics")))
-                    # a slight slope keeps documents on one calibrated step in the order of the model's output
-                    score = 0.98 * np.interp(raw, edges, shares) + 0.02 / (1 + np.exp(-4 * (raw - 0.5)))
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)],
-                                                     names=["doc_id", "score"])
-
-        scored = described.mapInArrow(score, "doc_id long, score double")
-    return scored.select("doc_id", held_out.alias("held_out"), "score",
-                         F.when(F.col("score") >= GOOD, 1).otherwise(0).alias("predicted"))
+    score_of = _learn(described, _known_labels(labels, training_rows), penalty)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(score_of(_matrix(batch.column("statistics"))))], names=["doc_id", "score"])
+
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    return described.mapInArrow(score, "doc_id long, score double").select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= GOOD, 1).otherwise(0).alias("predicted"))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are not predicted to be of low quality."""
-    poor = quality_scores(documents, labels).where("predicted = 0 and doc_id is not null").select("doc_id")
-    return documents.join(poor, "doc_id", "left_anti").select(documents.columns)
+    """The rows of ``documents`` that are not predicted to be of low quality, with all their columns.
+
+    Each row is judged by its own text, so rows without ``doc_id`` and rows that
+    share one are decided singly. Only labelled texts are read for the fit; all
+    rows are then filtered where they are read, without a shuffle.
+    """
+    prepare_python(documents.sparkSession)
+    known = stored(_known_labels(labels, TRAINING_ROWS), "known-labels")
+    labelled = keep_ids(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), known.select("doc_id"), "doc_id")
+    score_of = _learn(labelled.mapInArrow(_statistics, "doc_id long, statistics array<double>"), known, PENALTY)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(score_of(text_statistics(batch.column("text"))) >= GOOD))
+
+    return documents.mapInArrow(keep, documents.schema)
