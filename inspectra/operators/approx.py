@@ -1,31 +1,37 @@
 """Bounded-error aggregates for very large groups: distinct counts and quantiles.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-Greenwald-Khanna summary) keep a fixed-size state per group that merges
-map-side, so a room with millions of photos costs a few kilobytes instead of a
-shuffle of every distinct id.
+HyperLogLog sketches and ``percentile_approx`` (a Greenwald-Khanna summary) keep
+a bounded state per group that merges map-side, so a room with millions of photos
+costs a few kilobytes instead of a shuffle of every distinct id. A sketch starts
+as a list of the few ids it has seen, so the many small rooms take little memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions.columns import hours_between
 from inspectra.operators.scoring import ROOM_KEYS
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Sketches have up to 2 ** SKETCH_BITS registers, for a relative standard deviation of about 0.6%.
+SKETCH_BITS = 15
 # Quantile sketch accuracy: rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_room_inventory(images: DataFrame, notes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, bits: int) -> Column:
+    """About how many different values there are, '' included and NULL not."""
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+
+
+def approx_room_inventory(images: DataFrame, notes: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """The room inventory with sketched distinct counts; groups and NULL rules are exact."""
     photo_groups = images.groupBy(*ROOM_KEYS).agg(
-        F.approx_count_distinct("image_name", rsd).alias("image_based_count"))
+        _distinct("image_name", bits).alias("image_based_count"))
     note_groups = notes.groupBy(*ROOM_KEYS).agg(
-        F.approx_count_distinct("inspection_id", rsd).alias("inspection_based_count"))
+        _distinct("inspection_id", bits).alias("inspection_based_count"))
     joined = photo_groups.join(note_groups, ROOM_KEYS, "full")
     return joined.select(
         *ROOM_KEYS,

@@ -166,6 +166,18 @@ def test_approximate_inventory_within_bounds(spark, data_dir_for):
     assert within_two >= 0.99 * counted
 
 
+def test_approximate_inventory_counts_large_rooms_and_empty_names(spark):
+    """Made-up rooms: one of 200,000 photos, one with an empty and one with no photo name."""
+    images = spark.range(200_000).selectExpr("'P' AS property_id", "'Hall' AS room_name", "concat('photo ', id) AS image_name")
+    images = images.unionByName(spark.createDataFrame(
+        [("P", "Attic", ""), ("P", "Cellar", None)], "property_id string, room_name string, image_name string"))
+    notes = spark.createDataFrame([], "property_id string, room_name string, inspection_id long")
+    rows = approx.approx_room_inventory(images, notes)
+    counts = {r.room_name: r.image_based_count for r in rows.collect()}
+    assert abs(counts.pop("Hall") - 200_000) <= 4000 and counts == {"Attic": 1, "Cellar": 0}
+    assert "hll_sketch" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_score_quantiles_within_rank_error(spark, data_dir_for):
     root = data_dir_for("sf0.01")
     s = scoring_job.compute_scores(InspectionTables.load(spark, root))
