@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.functions.png import pixel_features, to_grid
+from inspectra.functions.png import features_of_each
 from inspectra.session import new_run_dir, ship_package
 from inspectra.sources.photo_store import relative_path
 
@@ -60,8 +60,8 @@ def picture_pixels(pictures: DataFrame) -> DataFrame:
     """The features by which the photo models label a picture, as ``pixels`` in place of ``picture``."""
     ship_package(pictures.sparkSession)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def reduce(column: pd.DataFrame) -> pd.Series:
-        return pd.Series([pixel_features(to_grid(p.astype(np.float64)) / 255.0) for p in _pixels(column)], dtype=object)
+        return features_of_each(_pixels(column))
 
     return pictures.withColumn("pixels", reduce.asNondeterministic()(F.col("picture"))).drop("picture")

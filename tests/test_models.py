@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,16 @@ def test_photo_models(mid):
     assert metrics.micro_f1(tr.report) >= 0.8
 
 
+def test_photos_decoded_once_serve_training_and_labelling(mid):
+    _, t, _, _, photo_labels = mid
+    pixels = enrichment.named_file_pixels(t.image_raw, t.stage_files).checkpoint()
+    assert pixels.schema["pixels"].dataType.elementType.simpleString() == "float"
+    fitted_on = [enrichment.train_image_defect_model(t.image_raw, photo_labels, files).model for files in (pixels, t.stage_files)]
+    weights = [[stage.coefficients.toArray() for stage in model.stages[:-1]] for model in fitted_on]
+    assert np.allclose(*weights, atol=1e-3)
+    assert not t.image_raw.sparkSession.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_backfill_rules(spark, mid):
     root, t, notes, labels, _ = mid
     model = enrichment.train_note_room_model(notes).model
