@@ -138,6 +138,17 @@ def test_history_of_several_runs_equals_the_scores_of_each_moment(spark, data_di
         assert normalise(valid.select(*state).collect()) == normalise(want.collect())
 
 
+def test_case_files_tell_texts_apart_without_storing_them(spark):
+    from inspectra.streaming.case_files import CaseFiles, hash_texts, to_envelope
+
+    notes = spark.sql("SELECT 1L AS inspection_id, 'P' AS property_id, text AS inspector_notes, timestamp_seconds(0) AS uploaded_at "
+                      "FROM VALUES ('damp'), ('dry'), ('dry'), (''), (NULL) AS made_up(text)")
+    files = CaseFiles(tempfile.mkdtemp(prefix="inspectra-cases-"), buckets=4)
+    filed = files.file(hash_texts(to_envelope(notes, "inspection_logs")), 0).notes().collect()
+    assert len(filed) == 5 and len({r.landed_row for r in filed}) == 4
+    assert {r.inspector_notes for r in filed} == {None}
+
+
 def test_a_batch_reads_only_the_buckets_it_touches(spark):
     """Made-up rows: a note that moves between properties, and a label that comes before its note."""
     from inspectra.streaming.case_files import CaseFiles, to_envelope
