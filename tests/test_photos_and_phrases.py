@@ -105,3 +105,11 @@ def test_unlisted_problems_are_found_and_remarks_left_out(spark, mid_dir):
     assert not any(word in phrase for phrase in found for word in ("owner", "crack", "mold", "leak", "wiring"))
     assert all(phrase in r.example.lower() and r.properties >= 3 for phrase, r in found.items())
     assert unlisted_defects.unlisted_defects(notes.limit(0), labels, t.defect_weights).count() == 0
+
+
+def test_pictures_that_agree_in_one_row_are_not_compared(spark):
+    rng = np.random.default_rng(3)
+    colours = rng.integers(-2 ** 63, 2 ** 63, (400, 3)) & ~0xFF  # the last row of each is dark
+    pictures = spark.createDataFrame([tuple(map(int, row)) for row in colours], "red long, green long, blue long")
+    samples = pictures.select(F.explode(recycled._samples()).alias("sample"))
+    assert samples.groupBy("sample").count().filter("count > 1").count() < 20
