@@ -1,8 +1,8 @@
-"""Near-copy detection for notes written for different properties (MinHash LSH).
+"""Near-copy detection for notes written for different properties.
 
-A note's shingles are its runs of three lower-cased words. Notes that agree in a
-band of MinHash values share a bucket, and notes with identical shingles share
-one more. No bucket is expanded into its pairs. First every note checks one
+A note's shingles are its runs of three lower-cased words. Near copies differ in
+few of them, so they agree in most parts of their shingle sets and share a bucket
+for that; notes with identical shingles share one more. No bucket is expanded into its pairs. First every note checks one
 candidate per bucket: the least note of another property. Only notes that find no
 partner this way are then compared with everything in their buckets; what lies in
 a bucket counts once per distinct text there, and large buckets are split into
@@ -12,6 +12,8 @@ parts, so crowded buckets lose nothing and no task holds a whole one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb, log
 
 import numpy as np
 import pandas as pd
@@ -21,43 +23,71 @@ from pyspark.sql import functions as F
 
 from inspectra.session import checkpoint_root, ship_package
 
-BANDS = 25
-ROWS_PER_BAND = 10
 MIN_WORDS = 12
 THRESHOLD = 0.9
 #: Shingles of a bucket that one task compares at once (8 bytes each).
 PART_SHINGLES = 2_000_000
+#: Keys up to which more parts have to agree in a bucket, which leaves fewer unlike notes there.
+MOST_KEYS = 36
 
 
 def shingles(text, width: int = 3):
     """Hashes of the distinct runs of ``width`` consecutive lower-cased, whitespace-split words, in order."""
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
     n = F.size(words)
+    # the runs come from shifted copies, as an expression inside the lambda would split the text again for each run
+    runs = F.arrays_zip(*(F.slice(words, k + 1, F.greatest(n - width + 1, F.lit(0))) for k in range(width)))
     return F.when(n >= width, F.array_sort(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - width + 1, F.lit(1))),
-        lambda i: F.xxhash64(F.array_join(F.slice(words, i, width), " "))))))
-
-
-def band_keys(sets: pa.Array, bands: int, rows: int) -> np.ndarray:
-    """One row of ``bands`` bucket keys per non-empty shingle set; each digests ``rows`` MinHash values."""
-    starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-    shingle = sets.flatten().to_numpy().view(np.uint64)
-    rng = np.random.default_rng(17)
-    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(starts), 1))
-    for band in range(bands):
-        for flip, factor in rng.integers(0, 1 << 64, (rows, 2), np.uint64):
-            least = np.minimum.reduceat((shingle ^ flip) * (factor | np.uint64(1)), starts)
-            keys[:, band] = (keys[:, band] ^ least) * np.uint64(0x9E3779B97F4A7C15)
-            keys[:, band] ^= keys[:, band] >> np.uint64(32)
-    return keys
-
-
-def _with_buckets(bands: int, rows: int):
+        runs, lambda run: F.xxhash64(F.concat_ws(" ", *(run[str(k)] for k in range(width))))))))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
+
+
+def _agreeing(differ: int) -> int:
+    """How many parts must agree for sets that differ in ``differ`` shingles: as many as ``MOST_KEYS`` permits."""
+    return next((n for n in (4, 3, 2) if comb(differ + n, n) <= MOST_KEYS), 1)
+
+
+def bucket_keys(sets: pa.Array, threshold: float) -> list[np.ndarray]:
+    """The bucket keys of each non-empty shingle set; sets with a Jaccard similarity of ``threshold`` share one.
+
+    Such sets are of similar size, so each set meets those of its own size class and of both neighbours. In a class,
+    the size bounds the number ``d`` of shingles that only one of two sets has. Dealt into ``d + n`` parts by their
+    hashes, all shingles of at least ``n`` parts agree, so there is a key for each choice of ``n`` parts.
+    """
+    sizes = np.diff(sets.offsets.to_numpy())
+    shingle = _mixed(sets.flatten().to_numpy().view(np.uint64))
+    step = -log(threshold) * 1.0001
+    own_class = np.floor(np.log(sizes) / step).astype(np.int64)
+    found: list[list[np.ndarray]] = [[] for _ in sizes]
+    for size_class in (own_class, own_class + 1):
+        differ = np.floor(np.exp((size_class + 1) * step) * 2 * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
+        parts = differ + np.array([_agreeing(d) for d in range(differ.max(initial=0) + 1)])[differ]
+        first = np.cumsum(parts) - parts
+        sums = np.zeros(parts.sum(), np.uint64)
+        np.add.at(sums, np.repeat(first, sizes) + (shingle % np.repeat(parts, sizes).astype(np.uint64)).astype(np.int64), shingle)
+        for c in np.unique(size_class):
+            rows = np.flatnonzero(size_class == c)
+            n = parts[rows[0]]
+            chosen = np.array(list(combinations(range(n), int(n - differ[rows[0]]))))
+            part = sums[first[rows][:, None] + np.arange(n)]
+            keys = _mixed(_mixed(part + np.arange(1, n + 1, dtype=np.uint64))[:, chosen].sum(axis=2, dtype=np.uint64)
+                          + _mixed(np.arange(len(chosen), dtype=np.uint64) + np.uint64(int(c) << 32)))
+            filled = part[:, chosen].any(axis=2)
+            for row, key, full in zip(rows, keys, filled):
+                found[row].append(key[full])
+    return [np.concatenate(keys) for keys in found]
+
+
+def _with_buckets(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = band_keys(batch.column("sh"), bands, rows).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))],
+                keys = [k.view(np.int64) for k in bucket_keys(batch.column("sh"), threshold)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))],
                                                  names=[*batch.schema.names, "buckets"])
     return run
 
@@ -128,8 +158,7 @@ def _remaining_partners(notes: DataFrame, found: DataFrame, threshold: float) ->
             .groupBy("set_id").agg(F.min("partner_id").alias("partner_id")))
 
 
-def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
-                         bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
     """Notes with a near copy (shingle Jaccard >= threshold) under another property, with the least partner found."""
     checkpoint_root(notes.sparkSession)
     ship_package(notes.sparkSession)
@@ -138,7 +167,7 @@ def near_duplicate_notes(notes: DataFrame, threshold: float = THRESHOLD, min_wor
             .filter(words >= max(min_words, 3))
             .select("inspection_id", "property_id", shingles(F.col("inspector_notes")).alias("sh"))
             .withColumn("set_id", F.xxhash64("sh")))
-    described = docs.mapInArrow(_with_buckets(bands, rows), "inspection_id long, property_id string, sh array<long>, "
+    described = docs.mapInArrow(_with_buckets(threshold), "inspection_id long, property_id string, sh array<long>, "
                                                             "set_id long, buckets array<long>").checkpoint()
     first = _first_partners(described, threshold).checkpoint()
     more = _remaining_partners(described, first, threshold)

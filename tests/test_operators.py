@@ -9,6 +9,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,19 @@ def test_near_duplicates_match_brute_force(spark, data_dir_for):
         assert len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) >= 0.8
 
 
+def test_near_copies_share_a_bucket_and_looser_ones_seldom():
+    rng = np.random.default_rng(2)
+    near, loose = 0, 0
+    for size in range(10, 210):
+        base = rng.integers(-2 ** 63, 2 ** 63, size + size // 3)
+        change = size // 20  # the second set has as many other shingles; the third has a third more
+        sets = [base[:size], np.append(base[change:size], base[-change:]) if change else base[:size + 1], base]
+        a, b, c = (set(k.tolist()) for k in near_duplicates.bucket_keys(pa.array(sets, pa.list_(pa.int64())), 0.9))
+        near += bool(a & b)
+        loose += size < 40 and bool(a & c)
+    assert near == 200 and loose < 5
+
+
 @pytest.mark.parametrize("pairs, crowd", [(30, 50), (5, 400)])
 def test_near_duplicates_are_found_in_crowded_buckets(spark, monkeypatch, pairs, crowd):
     # The notes are made-up words: each pair of near copies lies among looser copies with smaller ids.
