@@ -56,9 +56,11 @@ def photo_exposure(photos: DataFrame) -> DataFrame:
     Brightness is the mean of all colours, contrast the standard deviation of the pixels' mean colour, both from 0 to
     255. The format is taken from the bytes, never from the name.
     """
-    ship_package(photos.sparkSession)
-    whole = photos.select("photo_path", "content").filter(is_whole(F.col("content")))
-    measured = pictures.table_pictures(whole, "photo_path").select(
-        "photo_path", "picture.width", "picture.height", pictures.exposure(F.col("picture")).alias("e"))
-    return photos.select("photo_path", "property_id").join(measured, "photo_path", "left").select(
-        "photo_path", "property_id", "width", "height", "e.brightness", "e.contrast")
+    spark = photos.sparkSession
+    ship_package(spark)
+    whole = F.when(is_whole(F.col("content")), F.col("content"))
+    return (photos.select("photo_path", "property_id", whole.alias("content"))
+            .select("photo_path", "property_id", pictures.decoded(spark, F.col("content")).alias("picture"))
+            .select("photo_path", "property_id", "picture.width", "picture.height",
+                    pictures.exposure(F.col("picture")).alias("e"))
+            .select("photo_path", "property_id", "width", "height", "e.brightness", "e.contrast"))

@@ -1,18 +1,24 @@
-"""Decode photos of any common format (JPEG, PNG and others) with Spark's ``image`` source.
+"""Decode photos of any common format (JPEG, PNG and others).
 
-That source reads files. ``stored_pictures`` opens a photo store as it is; ``table_pictures`` is for photos whose
-bytes lie in a table, and first writes each to a file of its own. Photos that can't be decoded are left out.
+``stored_pictures`` opens a photo store with Spark's ``image`` source, which reads files. ``decoded`` is for photos
+whose bytes lie in a table: a function in Java (``java/DecodePicture.java``) decodes each where it is, with the same
+result. After a change to it, compile it against Spark's jars and pack it as ``java/pictures.jar``.
 """
 
 from __future__ import annotations
 
+import functools
+import os
+import pkgutil
+import tempfile
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.functions.png import features_of_each
-from inspectra.session import new_run_dir, ship_package
+from inspectra.session import ship_package
 from inspectra.sources.photo_store import relative_path
 
 PICTURE = "image.height, image.width, image.nChannels AS channels, image.data"
@@ -25,17 +31,21 @@ def stored_pictures(spark: SparkSession, root: str) -> DataFrame:
     return files.select(relative_path(path, root).alias("relative_path"), F.expr(f"struct({PICTURE})").alias("picture"))
 
 
-def table_pictures(photos: DataFrame, path_col: str, content_col: str = "content") -> DataFrame:
-    """``path_col`` and ``picture`` of every row of ``photos`` whose bytes can be decoded; paths must be unique."""
-    spark = photos.sparkSession
-    folder = f"{new_run_dir(spark, 'photos')}/files"
-    name = F.sha2(F.col(path_col), 256)
-    # The text writer stores the bytes as they are and adds a line break, which decoders ignore.
-    filled = photos.filter(F.length(content_col) > 0)
-    filled.select(F.col(content_col).cast("string"), name.alias("photo")).write.partitionBy("photo").text(folder)
-    files = spark.read.format("image").option("dropInvalid", "true").load(folder)
-    pictures = files.select("photo", F.expr(f"struct({PICTURE})").alias("picture"))
-    return photos.select(path_col, name.alias("photo")).join(pictures, "photo").drop("photo")
+@functools.cache
+def _decoder_jar() -> str:
+    """A copy of the decoder's jar as a file, as the package itself may be imported from an archive."""
+    path = os.path.join(tempfile.mkdtemp(prefix="inspectra-jar-"), "pictures.jar")
+    with open(path, "wb") as f:
+        f.write(pkgutil.get_data("inspectra.sources", "java/pictures.jar"))
+    return path
+
+
+def decoded(spark: SparkSession, content: Column) -> Column:
+    """The ``picture`` in a photo's bytes; NULL if they can't be decoded."""
+    spark.sql(f"ADD JAR '{_decoder_jar()}'")
+    spark.udf.registerJavaFunction("decode_picture", "inspectra.DecodePicture",
+                                   "height int, width int, channels int, data binary")
+    return F.call_function("decode_picture", content)
 
 
 def _pixels(picture: pd.DataFrame):
@@ -46,12 +56,17 @@ def _pixels(picture: pd.DataFrame):
 
 
 def exposure(picture: Column) -> Column:
-    """``brightness`` (mean of all colours) and ``contrast`` (deviation of the pixels' grey value), 0 to 255."""
+    """``brightness`` (mean of all colours) and ``contrast`` (deviation of the pixels' grey value), 0 to 255.
+
+    Both are NULL where there is no picture.
+    """
 
     @F.pandas_udf("brightness double, contrast double")
     def measure(pictures: pd.DataFrame) -> pd.DataFrame:
-        grey = [pixels.mean(axis=2) for pixels in _pixels(pictures)]
-        return pd.DataFrame({"brightness": [g.mean() for g in grey], "contrast": [g.std() for g in grey]}, dtype="float64")
+        shown = pictures.dropna().astype({"height": int, "width": int, "channels": int})
+        grey = [pixels.mean(axis=2) for pixels in _pixels(shown)]
+        return pd.DataFrame({"brightness": [g.mean() for g in grey], "contrast": [g.std() for g in grey]},
+                            index=shown.index, dtype="float64").reindex(pictures.index)
 
     return measure.asNondeterministic()(picture)
 

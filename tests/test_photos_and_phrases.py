@@ -42,6 +42,22 @@ def test_exposure_of_whole_photos_only(spark, camera_photos):
     assert compared and any(photos[path].startswith(b"\xff\xd8") for path in whole)
 
 
+def test_photos_in_a_table_are_decoded_as_files_are_but_without_files(spark, camera_photos):
+    root = tempfile.mkdtemp(prefix="inspectra-photo-files-")
+    photos = camera_photos.filter(exposure.is_whole(F.col("content"))).limit(40).collect()
+    for k, photo in enumerate(photos):
+        with open(f"{root}/{k}", "wb") as f:
+            f.write(photo.content)
+    files = {int(r.relative_path): r.picture for r in pictures.stored_pictures(spark, root).collect()}
+    table = spark.createDataFrame([(k, photo.content) for k, photo in enumerate(photos)] + [(-1, b"no photo"), (-2, None)],
+                                  "k int, content binary")
+    rows = {r.k: r.picture for r in table.select("k", pictures.decoded(spark, F.col("content")).alias("picture")).collect()}
+    assert rows.pop(-1) is None and rows.pop(-2) is None
+    assert {k: picture for k, picture in rows.items() if picture} == files and {p.channels for p in files.values()} >= {1, 3}
+    read = exposure.photo_exposure(camera_photos).inputFiles()
+    assert read and all("camera_photos" in name for name in read)
+
+
 def test_a_preview_in_the_header_is_no_end():
     preview = b"\xff\xe1\x00\x08\xff\xd8\xff\xd9xx"
     assert exposure.has_end(b"\xff\xd8" + preview + b"\xff\xda\x00\x02ab\xff\x00c\xff\xd9clip")
