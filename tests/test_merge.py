@@ -7,6 +7,7 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from inspectra.operators.current import merge_latest
 from inspectra.plans.upsert import upsert_latest
@@ -105,3 +106,11 @@ def test_rows_that_differ_only_in_where_a_null_stands_are_conflicts(spark):
     current, conflicts = merge_latest(spark.createDataFrame(rows, schema), "id", "at")
     assert [r.id for r in current.collect()] == [4]
     assert {r.id for r in conflicts.collect()} == {1, 2, 3}
+
+
+def test_columns_left_out_still_tell_rows_apart(spark):
+    rows = spark.createDataFrame([(1, 5, "a", "x"), (1, 5, "a", "y"), (2, 5, "b", "x"), (2, 4, "c", "x")],
+                                 "k int, s long, kept string, other string").withColumn("t", F.timestamp_seconds("s")).drop("s")
+    current, conflicts = merge_latest(rows, "k", "t", ["k", "kept"])
+    assert [tuple(r) for r in current.collect()] == [(2, "b")]
+    assert {r.other for r in conflicts.collect()} == {"x", "y"}

@@ -149,6 +149,24 @@ def test_case_files_tell_texts_apart_without_storing_them(spark):
     assert {r.inspector_notes for r in filed} == {None}
 
 
+def test_case_files_hold_only_what_scores_need(spark):
+    """Made-up rows: a photo of two properties, labelled twice at the same time under different paths."""
+    from inspectra.streaming.case_files import CaseFiles, hash_texts, to_envelope
+
+    photos = spark.sql("SELECT path AS image_path, property_id, 'Kitchen' AS room_name, 'a.jpg' AS image_name, timestamp_seconds(0) "
+                       "AS uploaded_at FROM VALUES ('x/a.jpg', 'P1'), ('y/a.jpg', 'P2') AS made_up(path, property_id)")
+    labels = photos.select("image_path", "image_name", F.col("uploaded_at").alias("labeled_at"))
+    files = CaseFiles(tempfile.mkdtemp(prefix="inspectra-cases-"), buckets=4)
+    batch = to_envelope(photos, "image_raw").unionByName(to_envelope(labels, "image_issues"))
+    cases = files.file(hash_texts(batch), 0)
+    filed = cases.photo_labels().collect()
+    assert len(filed) == 4 and len({r.landed_row for r in filed}) == 2 and {r.image_path for r in filed} == {None}
+    assert sorted((r.property_id, r.room_name, r.image_path) for r in cases.photos().collect()) == [
+        ("P1", "Kitchen", None), ("P2", "Kitchen", None)]
+    stored = spark.read.parquet(files.by_record)
+    assert "record_key" not in stored.columns and not stored.filter("source = 'image_raw' AND room_name IS NOT NULL").count()
+
+
 def test_a_batch_reads_only_the_buckets_it_touches(spark):
     """Made-up rows: a note that moves between properties, and a label that comes before its note."""
     from inspectra.streaming.case_files import CaseFiles, to_envelope
