@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from importlib import resources
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -160,6 +161,41 @@ def test_contexts_come_from_all_training_texts_and_no_others(spark, monkeypatch)
     assert tokens - 100 < follows.sum() < tokens
 
 
+def test_moved_customers_follow_the_exact_distribution_of_tables():
+    customers, opening, discount = 6, 0.7, language_model.DISCOUNT
+    ways = {1: 1.0}
+    for n in range(1, customers):
+        ways = {t: ways.get(t - 1, 0) + (n - discount * t) * ways.get(t, 0) for t in range(1, n + 2)}
+    weights = {t: w * opening ** t for t, w in ways.items()}
+    rng = np.random.default_rng(3)
+    _, tables = language_model.seatings(np.full(40_000, customers), np.full(40_000, opening), rng, moves=40)
+    for t, weight in weights.items():
+        assert np.mean(tables == t) == pytest.approx(weight / sum(weights.values()), abs=0.01)
+
+
+def test_previous_words_tell_the_next(spark):
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join((words * 2)[k % 60:k % 60 + 50]) for k in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = language_model.language_model_scores(docs).where("held_out").collect()
+    # the first word is one of 60, and all others but the end follow from the one before
+    assert all(r.score > -2.5 + 50 * math.log10(0.9) for r in held_out)
+
+
+def test_chances_of_all_next_words_add_up_to_one(spark):
+    texts = ["a " * (k % 7) for k in range(300)]
+    asked = ["", "a", "a a", "z", "z z", "z a", "a z", "a z z", "a z a"]
+    ids = [k for k in range(1000, 2000) if zlib.crc32(str(k).encode()) % 10 == 0]
+    docs = spark.createDataFrame([*enumerate(texts), *zip(ids, asked)], "doc_id long, text string")
+    found = {r.doc_id: 10 ** r.score for r in language_model.language_model_scores(docs).where("held_out").collect()}
+    p = {text: found[k] for k, text in zip(ids, asked)}
+    # with "a", the end and any unseen word as the only choices, texts that share a beginning give the chance of the end after "a"
+    after_z, after_az = 1 - p["z z"] / p["z"], 1 - p["a z z"] / p["a z"]
+    end = (p["a"] + p["z a"] / after_z) / (1 - p[""] - p["z"] / after_z)
+    unseen = (p["a z"] + p["a z a"] / end) / after_az / (p["a"] / end)
+    assert p["a a"] / p["a"] + end + unseen == pytest.approx(1, abs=1e-4)
+
+
 def test_secrets_equal_a_plain_search(spark):
     # made-up credentials
     texts = ["é password = 'abcdefghijkl' x", "token: secret: abcdefghijklmno", "API-KEY=short apikey=0123456789abcdef01", None,
