@@ -240,7 +240,7 @@ def test_end_to_end_stream_scores_its_own_tables(spark, data_dir_for):
         pipeline_stream.start_pipeline(spark, root, out, t.stage_files, t.defect_weights, models,
                                        max_files_per_trigger=1).awaitTermination()
     tables = refresh.ScoreTables(out)
-    notes = landing.read_landed(spark, tables.landed("inspection_logs"), T.StructType(INSPECTION_LOGS.fields).add(
+    notes = landing.read_landed(spark, tables.landed("inspection_logs"), T.StructType(list(INSPECTION_LOGS.fields)).add(
         "landed_row", "long"))
     photos = landing.read_landed(spark, tables.landed("image_raw"), IMAGE_RAW)
     landed = [spark.read.parquet(f"{root}/{name}.parquet") for name in ("inspection_logs", "image_raw")]
